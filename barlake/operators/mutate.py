@@ -110,6 +110,25 @@ def merge_changes(target: DataFrame, source: DataFrame, keys: list[str] | None =
     return pre.unionByName(post).unionByName(inserts)
 
 
+def merged(target: DataFrame, source: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The rows after an upsert that ``conflicting_keys`` has cleared.
+
+    Each target row meets at most one source row, so a left join (the
+    source side is small and broadcast at run time) replaces the moves of
+    matched rows in place, and unmatched source rows are appended.
+    """
+    keys = list(keys or ["name"])
+    src = source.select(*keys, F.col(MOVE).alias("_new_move"), F.lit(True).alias("_matched"))
+    updated = target.join(src, keys, "left").select(
+        *[
+            F.when(F.col("_matched"), F.col("_new_move")).otherwise(F.col(MOVE)).alias(MOVE) if c == MOVE else F.col(c)
+            for c in GOLD_COLUMNS
+        ]
+    )
+    inserts = source.join(target.select(*keys).distinct(), keys, "left_anti").select(*GOLD_COLUMNS)
+    return updated.unionByName(inserts)
+
+
 def apply_changes(gold: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows after ``changes``: gold less removed copies, plus inserted ones."""
     from barlake.operators.versions import expand
