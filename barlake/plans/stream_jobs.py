@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from barlake.operators import export
 from barlake.operators.metrics import daily_metrics
+from barlake.operators.query import above
 from barlake.operators.repair import repair
 from barlake.schemas import BRONZE_SCHEMA, CHANGE_SCHEMA, FEED_TEXT_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA
 from barlake.sources.changes import ChangeTable
@@ -103,27 +104,45 @@ def gold_single_batch(spark: SparkSession, bronze_dir: str, root: str) -> DataFr
 
 
 def restart_resume(
-    spark: SparkSession, bronze_dir: str, root: str, land_rest: Callable[[], None]
-) -> DataFrame:
+    spark: SparkSession,
+    bronze_dir: str,
+    root: str,
+    land_rest: Callable[[], None],
+    base: DataFrame | None = None,
+) -> ChangeTable:
     """Run the per-file gold stream, land more files, resume, then resume once more.
 
     ``land_rest`` publishes the files that arrive while the stream is
     stopped. The third run finds no new files and must add no version.
+    Returns the gold table the three runs appended to.
     """
-    run_gold(spark, bronze_dir, root)
+    run_gold(spark, bronze_dir, root, base=base)
     land_rest()
-    table = run_gold(spark, bronze_dir, root)
+    table = run_gold(spark, bronze_dir, root, base=base)
     before = len(table.own_versions())
-    again = run_gold(spark, bronze_dir, root)
+    again = run_gold(spark, bronze_dir, root, base=base)
     if len(again.own_versions()) != before:
         raise RuntimeError("a restart with no new files added a version")
-    return appended(again).select(*GOLD_COLUMNS)
+    return again
+
 
+def falling_day_alerts(spark: SparkSession, gold_path: str, root: str, threshold: float = 2.0) -> DataFrame:
+    """Stream an alert for each ticker-day the gold stream closes with a move above ``threshold``.
 
-def falling_day_alerts(spark: SparkSession, bronze_dir: str, root: str, threshold: float = 2.0) -> DataFrame:
-    """Stream an alert for each closed ticker-day whose move is above ``threshold``."""
-    source = layers.silver_from_bronze_files(spark, bronze_dir, 1)
-    layers.start_alerts(spark, source, f"{root}/alerts", _ck(root, "alerts"), threshold)
+    The alert stream is chained on the gold table: it reads the rows each
+    APPEND version inserted, as they are committed, and keeps those above
+    the threshold. It is stateless, so it takes whatever versions are
+    pending in one batch.
+    """
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("basePath", gold_path)
+    alerts = above(tail.appended_rows(reader.parquet(gold_path)), threshold).select(*GOLD_COLUMNS)
+    writer = (
+        alerts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", _ck(root, "alerts"))
+        .trigger(availableNow=True)
+    )
+    writer.start(f"{root}/alerts").awaitTermination()
     return spark.read.parquet(f"{root}/alerts").select(*GOLD_COLUMNS)
 
 
