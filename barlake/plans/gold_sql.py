@@ -44,8 +44,10 @@ FROM ({gold}) WHERE name IS NOT NULL AND "timestamp" IS NOT NULL
 def trend_of(gold: str) -> str:
     """SQL for the per-ticker least-squares fit over the rows of ``gold``."""
     return f"""
-SELECT name, regr_slope(delta_total_percents, x) AS slope, regr_intercept(delta_total_percents, x) AS intercept,
-       regr_r2(delta_total_percents, x) AS r2, count(*) AS n
+SELECT name,
+       CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(delta_total_percents, x) END AS slope,
+       CASE WHEN count(DISTINCT x) > 1 THEN regr_intercept(delta_total_percents, x) END AS intercept,
+       CASE WHEN count(DISTINCT x) > 1 THEN regr_r2(delta_total_percents, x) END AS r2, count(*) AS n
 FROM ({_FIT_ROWS.format(gold=gold)}) GROUP BY name
 """
 
@@ -156,6 +158,24 @@ SELECT per.upload_no, per.rows, CAST(per.bad_values AS BIGINT) AS bad_values,
 FROM per LEFT JOIN rep USING (upload_no)
 """
 
+# Names that occur twice in upload 1 and in current gold: the merge of upload 1 fails.
+UPLOAD_1_CONFLICTS = f"""
+SELECT name FROM bar_corrections WHERE upload_no = 1 AND name IS NOT NULL
+  AND name IN (SELECT name FROM ({GOLD_LATEST_STATE}))
+GROUP BY name HAVING count(*) >= 2
+"""
+UPLOAD_1_DAY_CONFLICTS = f"""
+SELECT s.name, s."timestamp" FROM ({typed_upload(1)}) s
+WHERE s.name IS NOT NULL AND s."timestamp" IS NOT NULL
+  AND EXISTS (SELECT 1 FROM ({GOLD_LATEST_STATE}) t WHERE t.name = s.name AND t."timestamp" = s."timestamp")
+GROUP BY s.name, s."timestamp" HAVING count(*) >= 2
+"""
+UPLOAD_1_CONFLICTS_AFTER_DELETE = f"""
+SELECT name FROM bar_corrections WHERE upload_no = 1 AND name IS NOT NULL
+  AND name IN (SELECT name FROM ({GOLD_WITHOUT_OUTLIERS}))
+GROUP BY name HAVING count(*) >= 2
+"""
+
 APPENDED_ROWS = """
 SELECT version, name, "timestamp", max_range, volume_sum, delta_total_percents
 FROM gold_changes WHERE operation = 'APPEND' AND change_type = 'insert'
