@@ -1,7 +1,8 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 They touch metadata only (listing, existence, modification times) and work
-on any Hadoop-compatible store that the cluster's paths name.
+on any Hadoop-compatible store that the cluster's paths name. Listing many
+files goes through Spark's own parallel file listing.
 """
 
 from __future__ import annotations
@@ -30,18 +31,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Full paths of the data files below ``path``, recursively, skipping hidden ones."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
+    if not exists(spark, path):
         return []
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")) or not name.endswith(suffix):
-            continue
-        out.append(status.getPath().toString())
-    return out
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+        .load(path)
+        .select("path")
+    )
+    names = [r[0] for r in found.collect()]
+    return sorted(p for p in names if not p.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
 def publish_in_order(spark: SparkSession, paths: list[str], start_ms: int, step_ms: int = 1000) -> None:
@@ -51,9 +51,21 @@ def publish_in_order(spark: SparkSession, paths: list[str], start_ms: int, step_
     so this fixes the order in which a stream reads files that one parallel
     job wrote at once.
     """
+    if not paths:
+        return
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs_and_path(spark, paths[0])
     for i, path in enumerate(paths):
-        fs, p = _fs_and_path(spark, path)
-        fs.setTimes(p, start_ms + i * step_ms, -1)
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), start_ms + i * step_ms, -1)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (a metadata operation), creating ``dst``'s folder."""
+    jvm = spark.sparkContext._jvm
+    fs, s = _fs_and_path(spark, src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
+    fs.rename(s, d)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -61,3 +73,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def modification_order(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Data files below ``path`` in the order a file stream would take them."""
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+        .load(path)
+        .select("path", "modificationTime")
+        .orderBy("modificationTime", "path")
+    )
+    return [r[0] for r in found.collect() if not r[0].rsplit("/", 1)[-1].startswith(("_", "."))]
+
