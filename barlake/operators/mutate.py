@@ -8,7 +8,7 @@ for a row before and after a merge updated it. Committing the rows to a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.parse import decimal_value, upload_timestamp
@@ -43,7 +43,9 @@ def cast_corrections(source: DataFrame) -> DataFrame:
     are decimal numerals and timestamps ``YYYY-MM-DD`` or
     ``YYYY-MM-DD HH:MM:SS`` in UTC; anything else becomes NULL.
     """
+    keep = ["upload_no"] if "upload_no" in source.columns else []
     return source.select(
+        *keep,
         F.col("name").cast("string").alias("name"),
         upload_timestamp("timestamp").alias("timestamp"),
         decimal_value("max_range").alias("max_range"),
@@ -141,3 +143,110 @@ def apply_changes(gold: DataFrame, changes: DataFrame) -> DataFrame:
     )
     net = signed.groupBy(*GOLD_COLUMNS).agg(F.sum("_s").alias("_copies")).where(F.col("_copies") > 0)
     return expand(net)
+
+
+def _keys_present(keys: list[str]) -> Column:
+    present = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
+def resolve_uploads(target: DataFrame, uploads: DataFrame, keys: list[str] | None = None) -> tuple[list[int], list[int]]:
+    """Which uploads (``upload_no``) merge in order and which are rejected.
+
+    An upload is rejected when a key it holds twice is already present: in
+    the target, or in an earlier accepted upload (which matched or inserted
+    it). Only repeated keys can reject an upload, so the decision loop runs
+    on the driver over upload numbers and those few keys, never over rows.
+    """
+    keys = list(keys or ["name"])
+    upload_nos = sorted(r[0] for r in uploads.select("upload_no").distinct().collect())
+    keyed = uploads.where(_keys_present(keys))
+    repeated = keyed.groupBy("upload_no", *keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    dup_rows = repeated.select("upload_no", *keys).collect()
+    if not dup_rows:
+        return upload_nos, []
+    dup_keys = repeated.select(*keys).distinct()
+    in_target = {tuple(r) for r in target.select(*keys).join(dup_keys, keys, "left_semi").distinct().collect()}
+    holders: dict[tuple, list[int]] = {}
+    for r in keyed.join(dup_keys, keys, "left_semi").select("upload_no", *keys).distinct().collect():
+        holders.setdefault(tuple(r[k] for k in keys), []).append(r["upload_no"])
+    repeats: dict[int, list[tuple]] = {}
+    for r in dup_rows:
+        repeats.setdefault(r["upload_no"], []).append(tuple(r[k] for k in keys))
+    accepted: list[int] = []
+    rejected: list[int] = []
+    done: set[int] = set()
+    for u in upload_nos:
+        clash = any(k in in_target or any(j < u and j in done for j in holders.get(k, [])) for k in repeats.get(u, []))
+        if clash:
+            rejected.append(u)
+        else:
+            accepted.append(u)
+            done.add(u)
+    return accepted, rejected
+
+
+def sequential_merge(target: DataFrame, uploads: DataFrame, accepted: list[int], keys: list[str] | None = None):
+    """Change rows and final rows of merging the ``accepted`` uploads in order, in one pass.
+
+    ``uploads`` holds typed correction rows with ``upload_no``. Returns
+    ``(changes, final)``: ``changes`` carries ``upload_no`` and
+    ``change_type``; ``final`` is the table after the last upload. A row that
+    several uploads update gets one preimage and postimage per upload, each
+    preimage holding the move the previous upload set.
+    """
+    keys = list(keys or ["name"])
+    src = uploads.where(F.col("upload_no").isin(accepted))
+    keyed = src.where(_keys_present(keys))
+    target_keys = target.select(*keys).distinct()
+    first = keyed.groupBy(*keys).agg(F.min("upload_no").alias("_first"))
+    new_keys = first.join(target_keys, keys, "left_anti")
+    # Rows that uploads update: target rows of an uploaded key, and the rows
+    # a key's first upload inserted when the target lacked it.
+    touched = target.join(first.select(*keys), keys, "left_semi").withColumn("_origin", F.lit(0).cast("long"))
+    inserted = (
+        keyed.join(new_keys, keys, "inner").where(F.col("upload_no") == F.col("_first")).select(*GOLD_COLUMNS, "upload_no")
+    )
+    base = touched.select(*GOLD_COLUMNS, "_origin").unionByName(
+        inserted.select(*GOLD_COLUMNS, F.col("upload_no").cast("long").alias("_origin"))
+    )
+    origin = first.join(new_keys.select(*keys, F.lit(True).alias("_new")), keys, "left").select(
+        *keys, F.when(F.col("_new"), F.col("_first")).otherwise(F.lit(0)).cast("long").alias("_origin")
+    )
+    order = Window.partitionBy(*keys).orderBy("upload_no")
+    updates = (
+        keyed.join(origin, keys, "inner")
+        .where(F.col("upload_no") > F.col("_origin"))
+        .select(*keys, "upload_no", F.col(MOVE).alias("_move"))
+        .withColumn("_step", F.row_number().over(order))
+        .withColumn("_prev", F.lag("_move").over(order))
+    )
+    steps = base.join(updates, keys, "inner")
+    value = {c: F.col(c) for c in GOLD_COLUMNS}
+    pre = steps.select(
+        *[F.when(F.col("_step") == 1, F.col(MOVE)).otherwise(F.col("_prev")).alias(MOVE) if c == MOVE else value[c] for c in GOLD_COLUMNS],
+        "upload_no",
+        F.lit("update_preimage").alias("change_type"),
+    )
+    post = steps.select(
+        *[F.col("_move").alias(MOVE) if c == MOVE else value[c] for c in GOLD_COLUMNS],
+        "upload_no",
+        F.lit("update_postimage").alias("change_type"),
+    )
+    unkeyed = src.where(~_keys_present(keys)).select(*GOLD_COLUMNS, "upload_no")
+    inserts = inserted.unionByName(unkeyed).withColumn("change_type", F.lit("insert"))
+    changes = pre.unionByName(post).unionByName(inserts)
+
+    last = (
+        updates.withColumn("_last", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("upload_no"))))
+        .where(F.col("_last") == 1)
+        .select(*keys, F.col("_move").alias("_final"), F.lit(True).alias("_updated"))
+    )
+    updated = base.join(last, keys, "left").select(
+        *[F.when(F.col("_updated"), F.col("_final")).otherwise(F.col(MOVE)).alias(MOVE) if c == MOVE else value[c] for c in GOLD_COLUMNS]
+    )
+    untouched = target.join(first.select(*keys), keys, "left_anti").select(*GOLD_COLUMNS)
+    final = untouched.unionByName(updated).unionByName(unkeyed.select(*GOLD_COLUMNS))
+    return changes, final

@@ -148,7 +148,7 @@ def post_delete_band_read(spark: SparkSession, tables_dir: str, show: bool = Fal
 def upload(spark: SparkSession, tables_dir: str, u: int) -> DataFrame:
     """Correction upload ``u``, cast to gold's types."""
     rows = read_table(spark, tables_dir, "bar_corrections").where(F.col("upload_no") == F.lit(u))
-    return mutate.cast_corrections(rows)
+    return mutate.cast_corrections(rows).drop("upload_no")
 
 
 def merge_into(table: ChangeTable, source: DataFrame, keys: list[str] | None = None) -> int | None:
@@ -211,9 +211,32 @@ def apply_correction_uploads(spark: SparkSession, tables_dir: str, rejected_path
 
     An upload that would make a target row match twice is rejected whole and
     recorded (``upload_no``) in ``rejected_path``; later uploads still apply.
-    Each merge depends on the result of the one before, so the uploads run in
-    sequence; the gold state between them is written to the shared folder,
-    which keeps each step's plan short.
+    Which uploads are rejected depends only on the keys they repeat, so that
+    is settled first; then the change rows of all accepted uploads come from
+    one pass over gold and are written in one job, a version per upload.
+    """
+    table = gold_table(spark, tables_dir)
+    base_version = table.latest_version()
+    root = table.path + "_state"
+    table.current().write.parquet(f"{root}/start")
+    target = spark.read.parquet(f"{root}/start")
+    uploads = mutate.cast_corrections(read_table(spark, tables_dir, "bar_corrections"))
+    accepted, rejected = mutate.resolve_uploads(target, uploads, ["name"])
+    changes, final = mutate.sequential_merge(target, uploads, accepted, ["name"])
+    version_of = {u: base_version + 1 + i for i, u in enumerate(accepted)}
+    mapping = spark.createDataFrame(list(version_of.items()), "upload_no long, version long")
+    table.commit_many(changes.join(F.broadcast(mapping), "upload_no"), "MERGE", list(version_of.values()))
+    spark.createDataFrame([(u,) for u in rejected], "upload_no long").write.mode("overwrite").parquet(
+        rejected_path or f"{root}/rejected"
+    )
+    return final
+
+
+def apply_uploads_one_by_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same result as ``apply_correction_uploads``, merging one upload at a time.
+
+    Each merge reads the gold state the previous one wrote; it serves as a
+    plain check of the one-pass job.
     """
     table = gold_table(spark, tables_dir)
     root = table.path + "_state"
@@ -223,11 +246,9 @@ def apply_correction_uploads(spark: SparkSession, tables_dir: str, rejected_path
     state_path = f"{root}/start"
     table.current().write.parquet(state_path)
     state = spark.read.parquet(state_path)
-    rejected = []
     for u in upload_nos:
-        source = mutate.cast_corrections(corrections.where(F.col("upload_no") == F.lit(u)))
+        source = mutate.cast_corrections(corrections.where(F.col("upload_no") == F.lit(u))).drop("upload_no")
         if not mutate.conflicting_keys(state, source, ["name"]).isEmpty():
-            rejected.append(u)
             continue
         version = table.commit(mutate.merge_changes(state, source, ["name"], check=False), "MERGE")
         if version is None:
@@ -235,7 +256,4 @@ def apply_correction_uploads(spark: SparkSession, tables_dir: str, rejected_path
         state_path = f"{root}/version={version}"
         mutate.merged(state, source, ["name"]).write.parquet(state_path)
         state = spark.read.parquet(state_path)
-    spark.createDataFrame([(u,) for u in rejected], "upload_no long").write.mode("overwrite").parquet(
-        rejected_path or f"{root}/rejected"
-    )
     return state

@@ -124,6 +124,34 @@ class ChangeTable:
         self.own_versions().append(version)
         return version
 
+    def commit_many(self, rows: DataFrame, operation: str, versions_in_order: list[int]) -> list[int]:
+        """Commit change rows that carry their own ``version`` as several versions in one job.
+
+        ``versions_in_order`` lists the versions the rows hold; they must follow
+        the newest version without gaps. Each version folder gets its own
+        commit marker once the job has written all of them, and commit times
+        rise by a millisecond per version.
+        """
+        if not versions_in_order:
+            return []
+        first = self.latest_version() + 1
+        if versions_in_order != list(range(first, first + len(versions_in_order))):
+            raise ValueError("versions must follow the newest version without gaps")
+        offset_us = (F.col("version") - F.lit(first)) * F.lit(1000)
+        out = rows.select(
+            F.col("version").cast("long"),
+            F.timestamp_micros(F.unix_micros(F.current_timestamp()) + offset_us).alias("committed_at"),
+            F.lit(operation).alias("operation"),
+            F.col("change_type"),
+            *[F.col(c).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in GOLD_COLUMNS],
+            F.lit(None).cast("long").alias("batch_id"),
+        )
+        out.write.mode("append").partitionBy("version").parquet(self.path)
+        for v in versions_in_order:
+            storage.touch(self.spark, f"{self.path}/version={v}/_SUCCESS")
+            self.own_versions().append(v)
+        return versions_in_order
+
     def last_batch_id(self) -> int | None:
         """The stream batch that wrote the newest own version, if a stream wrote it."""
         own = self.own_versions()

@@ -68,6 +68,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.rename(s, d)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -113,3 +113,50 @@ def test_upload_casts(spark):
     assert got["a "]["timestamp"] == D15 and got["a "]["max_range"] == 1.5 and got["a "]["volume_sum"] is None
     assert got["b"]["timestamp"] is None and got["b"]["max_range"] is None and got["b"]["delta_total_percents"] == -2.25
     assert got["c"]["timestamp"] == dt.datetime(2013, 2, 15, 10, 30) and got["c"]["max_range"] == 0.5
+
+
+def test_uploads_in_one_pass_equal_one_by_one(spark, data_dir):
+    from barlake.plans import gold_jobs
+    from barlake.schemas import GOLD_COLUMNS
+
+    for scale in ["sf0.01", "odd"]:
+        tables = f"{data_dir}/{scale}"
+        one_pass = gold_jobs.apply_correction_uploads(spark, tables).select(*GOLD_COLUMNS)
+        stepwise = gold_jobs.apply_uploads_one_by_one(spark, tables).select(*GOLD_COLUMNS)
+        assert one_pass.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(one_pass).count() == 0
+
+
+def test_uploads_commit_one_version_each_and_skip_rejected(spark, scratch):
+    from barlake.operators.mutate import resolve_uploads, sequential_merge
+
+    t = ChangeTable(spark, f"{scratch}/gold")
+    t.commit(spark.createDataFrame(GOLD_V0, GOLD_SCHEMA).withColumn("change_type", F.lit("insert")), "APPEND")
+    # Made-up uploads: 1 inserts NEW twice, 2 repeats SWKS (rejected), 3 updates NEW and SWKS.
+    rows = [
+        (1, "NEW", "2013-02-15", "1", "1", "0.5"),
+        (1, "NEW", "2013-02-14", "1", "1", "0.7"),
+        (2, "SWKS", "2013-02-15", "1", "1", "9"),
+        (2, "SWKS", "2013-02-14", "1", "1", "9"),
+        (3, "NEW", "2013-02-15", "1", "1", "3.5"),
+        (3, "SWKS", "2013-02-15", "1", "1", "4.5"),
+        (3, None, "2013-02-15", "1", "1", "1"),
+    ]
+    uploads = mutate.cast_corrections(
+        spark.createDataFrame(rows, "upload_no long, name string, timestamp string, max_range string, volume_sum string, delta_total_percents string")
+    )
+    accepted, rejected = resolve_uploads(t.current(), uploads)
+    assert accepted == [1, 3] and rejected == [2]
+    changes, final = sequential_merge(t.current(), uploads, accepted)
+    got = moves(final)
+    assert got[("NEW", D15)] == [3.5] and got[("NEW", D14)] == [3.5]
+    assert got[("SWKS", D15)] == [4.5] and got[("SWKS", D14)] == [4.5] and got[(None, D15)] == [1.0]
+    kinds = sorted((r["upload_no"], r["change_type"]) for r in changes.collect())
+    assert kinds.count((1, "insert")) == 2 and kinds.count((3, "update_preimage")) == 4
+    mapping = spark.createDataFrame([(1, 1), (3, 2)], "upload_no long, version long")
+    assert t.commit_many(changes.join(mapping, "upload_no"), "MERGE", [1, 2]) == [1, 2]
+    def shown(m):
+        return {k: sorted(repr(x) for x in v) for k, v in m.items()}
+
+    assert shown(moves(t.current())) == shown(got)
+    hist = {r["version"]: (r["operation"], r["rows_inserted"], r["rows_removed"]) for r in t.history().collect()}
+    assert hist[1] == ("MERGE", 2, 0) and hist[2] == ("MERGE", 5, 4)
