@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs over bars, for DuckDB over the same tables.
+"""SQL of the expected results of the jobs over bars, for DuckDB over the same tables.
 
 Views are named after the tables (``daily_bars``, ``feed_files``,
 ``bar_corrections``). Tests compare the jobs with these.

@@ -1,4 +1,4 @@
-"""Reference SQL for the gold jobs, for DuckDB over the same tables.
+"""SQL of the expected results of the gold jobs, for DuckDB over the same tables.
 
 Each constant states what its job returns in plain SQL over views named
 after the tables (``gold_changes``, ``bar_corrections``). Tests compare the
