@@ -34,10 +34,16 @@ def build_session(master: str | None = None, app_name: str = "barlake", conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``, or else from the folder set with
+    ``SparkContext.setCheckpointDir``.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for tables and checkpoints")
     return value.rstrip("/")
