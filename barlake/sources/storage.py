@@ -79,17 +79,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def modification_order(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data files below ``path`` in the order a file stream would take them."""
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .load(path)
-        .select("path", "modificationTime")
-        .orderBy("modificationTime", "path")
-    )
-    return [r[0] for r in found.collect() if not r[0].rsplit("/", 1)[-1].startswith(("_", "."))]
-
