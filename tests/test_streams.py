@@ -116,3 +116,19 @@ def test_tail_passes_deletes_and_merges(spark, scratch):
     table.commit(more.withColumn("change_type", F.lit("insert")), "APPEND")
     shown = stream_jobs.tail_gold(spark, table.path, scratch).collect()
     assert sorted((r["version"], r["name"]) for r in shown) == [(0, "A"), (1, "A"), (4, "C")]
+
+
+def test_state_partitions_follow_parallelism_not_a_large_session_setting(spark, scratch):
+    from barlake.streaming.layers import state_partitions_for
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert state_partitions_for(spark) == min(200, spark.sparkContext.defaultParallelism)
+        assert state_partitions_for(spark, 3) == 3
+        bronze = write_bronze_files(spark, scratch, WATERMARK_FEED)
+        got = volumes(stream_jobs.gold_daily_stream(spark, bronze, scratch))
+        assert got == {"2020-01-01": 7.0, "2020-01-02": 10.0}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
