@@ -32,7 +32,7 @@ def gold_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_table(spark, tables_dir).current()
 
 
-def threshold_read(spark: SparkSession, tables_dir: str, t: float = 2.0, show: bool = False) -> DataFrame:
+def threshold_read(spark: SparkSession, tables_dir: str, t: float = 2.0, show: bool = True) -> DataFrame:
     """Current gold rows whose move is above ``t``: the days a ticker fell more than t%."""
     rows = query.above(gold_latest_state(spark, tables_dir), t)
     if show:
@@ -45,7 +45,7 @@ def ticker_series(spark: SparkSession, tables_dir: str, names: list[str] | None
     return query.series(gold_latest_state(spark, tables_dir), names)
 
 
-def gold_preview(spark: SparkSession, tables_dir: str, n: int = 20, show: bool = False) -> DataFrame:
+def gold_preview(spark: SparkSession, tables_dir: str, n: int = 20, show: bool = True) -> DataFrame:
     """Up to ``n`` rows of current gold; with ``show``, print them and the schema."""
     return query.preview(gold_latest_state(spark, tables_dir), n, show)
 
@@ -85,7 +85,7 @@ def version_lookup(spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSIO
     return versions.history_row(gold_table(spark, tables_dir).changes(), v)
 
 
-def read_as_of(spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, show: bool = False) -> DataFrame:
+def read_as_of(spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, show: bool = True) -> DataFrame:
     """Gold as it stood at version ``v``; an unknown version fails."""
     table = gold_table(spark, tables_dir)
     rows = table.as_of(v)
@@ -95,7 +95,7 @@ def read_as_of(spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, s
 
 
 def threshold_as_of(
-    spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, t: float = 2.0, show: bool = False
+    spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, t: float = 2.0, show: bool = True
 ) -> DataFrame:
     """Rows above ``t`` in gold as it stood at version ``v``."""
     table = gold_table(spark, tables_dir)
@@ -129,7 +129,7 @@ def delete_outliers_in(table: ChangeTable, limit: float = 2.0) -> DataFrame:
     return table.current()
 
 
-def delete_outliers(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def delete_outliers(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     """Delete moves beyond plus or minus 2% as one DELETE version; return gold after it."""
     after = delete_outliers_in(gold_table(spark, tables_dir))
     if show:
@@ -137,9 +137,9 @@ def delete_outliers(spark: SparkSession, tables_dir: str, show: bool = False) ->
     return after
 
 
-def post_delete_band_read(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def post_delete_band_read(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     """After the outlier delete, the rows above 1.7%: each lies in (1.7, 2]."""
-    rows = query.above(delete_outliers(spark, tables_dir), 1.7)
+    rows = query.above(delete_outliers(spark, tables_dir, show=False), 1.7)
     if show:
         rows.show(20, truncate=False)
     return rows
@@ -157,7 +157,7 @@ def merge_into(table: ChangeTable, source: DataFrame, keys: list[str] | None = N
     return table.commit(changes, "MERGE")
 
 
-def merge_corrections(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = False) -> DataFrame:
+def merge_corrections(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = True) -> DataFrame:
     """Upsert upload ``u`` keyed on the ticker alone; return gold after the merge."""
     table = gold_table(spark, tables_dir)
     merge_into(table, upload(spark, tables_dir, u), ["name"])
@@ -180,7 +180,7 @@ def corrections_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_uploads(corrections, gold_latest_state(spark, tables_dir))
 
 
-def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = False) -> DataFrame:
+def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = True) -> DataFrame:
     """The project's order: delete outliers, read falling days, merge upload ``u``, check.
 
     Version L+1 is the DELETE and L+2 the MERGE (unless the merge fails, in
