@@ -174,10 +174,20 @@ def merge_corrections_by_day(spark: SparkSession, tables_dir: str, u: int = 1) -
     return table.current()
 
 
-def corrections_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per upload: rows, unparsable values, repeated names gold has, accepted."""
+def corrections_validation(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Per upload: rows, unparsable values, repeated names gold has, accepted.
+
+    The rows of uploads that would fail to merge are kept in a quarantine
+    table (``quarantine_path``, by default a fresh folder in the shared one).
+    """
     corrections = read_table(spark, tables_dir, "bar_corrections")
-    return validate_uploads(corrections, gold_latest_state(spark, tables_dir))
+    target = quarantine_path or workspace(spark, "upload_quarantine")
+    report_path = f"{target}_report"
+    validate_uploads(corrections, gold_latest_state(spark, tables_dir)).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    rejected = report.where(~F.col("accepted")).select("upload_no")
+    corrections.join(F.broadcast(rejected), "upload_no", "left_semi").write.parquet(target)
+    return report
 
 
 def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = True) -> DataFrame:
@@ -206,7 +216,9 @@ def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show:
     return table.current()
 
 
-def apply_correction_uploads(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
+def apply_correction_uploads(
+    spark: SparkSession, tables_dir: str, rejected_path: str | None = None, show: bool = True
+) -> DataFrame:
     """Merge every upload in upload order, each as its own MERGE version.
 
     An upload that would make a target row match twice is rejected whole and
@@ -229,6 +241,8 @@ def apply_correction_uploads(spark: SparkSession, tables_dir: str, rejected_path
     spark.createDataFrame([(u,) for u in rejected], "upload_no long").write.mode("overwrite").parquet(
         rejected_path or f"{root}/rejected"
     )
+    if show:
+        print(f"rejected uploads: {rejected}")
     return final
 
 

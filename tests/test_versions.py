@@ -160,3 +160,16 @@ def test_uploads_commit_one_version_each_and_skip_rejected(spark, scratch):
     assert shown(moves(t.current())) == shown(got)
     hist = {r["version"]: (r["operation"], r["rows_inserted"], r["rows_removed"]) for r in t.history().collect()}
     assert hist[1] == ("MERGE", 2, 0) and hist[2] == ("MERGE", 5, 4)
+
+
+def test_validation_quarantines_rejected_uploads(spark, data_dir, scratch):
+    from barlake.plans import gold_jobs
+
+    tables = f"{data_dir}/odd"
+    report = gold_jobs.corrections_validation(spark, tables, quarantine_path=f"{scratch}/q")
+    rejected = sorted(r[0] for r in report.where("NOT accepted").select("upload_no").collect())
+    assert rejected  # the odd copy holds uploads that repeat a gold ticker
+    held = spark.read.parquet(f"{scratch}/q")
+    assert sorted(r[0] for r in held.select("upload_no").distinct().collect()) == rejected
+    source = spark.read.parquet(f"{tables}/bar_corrections.parquet").where(F.col("upload_no").isin(rejected))
+    assert held.count() == source.count()
