@@ -114,6 +114,17 @@ def mix_plan(
     )
 
 
+def mixed(docs: DataFrame, work_dir: str) -> DataFrame:
+    """The documents as often as the mix takes them, with ``copy`` from 1 in place of a column of that name."""
+    plan = mix_plan(docs, work_dir).where(F.col("copies") > 0)
+    # Rows that share an id have one rate per source and one draw, so one row of the plan stands for all.
+    copies = plan.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & F.col("doc.source").eqNullSafe(F.col("of"))
+    taken = rows.join(copies, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return taken.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c != "copy"], "copy")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document, beside its source's size and target."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
