@@ -28,9 +28,9 @@ from barlake.sources.tables import read_table
 SHINGLE_WORDS = 5
 ORDER_BITS = 20
 FILTER_BITS = 26
-BITMAP_WORDS = 16
+SKETCH_WORDS = 8
 _DIGEST = np.uint64(0x5DEECE66D1234567)
-SET_SCHEMA = "doc_id long, set_id long, n_shingles int, bits array<long>, keys array<long>"
+SET_SCHEMA = "doc_id long, set_id long, n_shingles int, sketch array<long>, bits array<long>, keys array<long>"
 
 
 def _table(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -89,12 +89,22 @@ def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits flipped once by every shingle that hashes to them."""
-    size = BITMAP_WORDS * 64
-    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % size, minlength=size)
+    """Bits flipped once by every shingle that hashes to them; at least one bit for each shingle."""
+    size = max(SKETCH_WORDS * 64, 1 << max(0, len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles >> np.uint64(24)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((flips & 1).astype(bool)).view(np.uint64)
 
 
+def sketch(bits: np.ndarray) -> np.ndarray:
+    """A bitmap folded to the smallest size: halves laid on each other flip what both have flipped."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, SKETCH_WORDS), axis=0)
+
+
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A digest of each set, the same for equal sets."""
+    return mix(np.array([mix(s ^ _DIGEST).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
+
+
 def document_sets(docs: DataFrame, path: str) -> DataFrame:
     """Write and return each document's set: its digest, size, bitmap and first shingles."""
     spark = docs.sparkSession
@@ -104,12 +114,13 @@ def document_sets(docs: DataFrame, path: str) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = [shingle_set(t.as_py(), SHINGLE_WORDS) for t in batch.column("text")]
-            digests = np.array([mix(s ^ _DIGEST).sum(dtype=np.uint64) for s in sets], np.uint64)
+            bitmaps = [bitmap(x) for x in sets]
             yield _table(
                 doc_id=batch.column("doc_id"),
-                set_id=mix(digests).view(np.int64),
+                set_id=set_ids(sets),
                 n_shingles=np.array([len(s) for s in sets], np.int32),
-                bits=_lists([bitmap(s) for s in sets]),
+                sketch=_lists([sketch(x) for x in bitmaps]),
+                bits=_lists(bitmaps),
                 keys=_lists([prefix_keys(s, levels.value) if len(s) else s for s in sets]),
             )
 
@@ -146,7 +157,7 @@ def shared_keys(sets: DataFrame) -> np.ndarray:
         order = np.argsort(key, kind="stable")
         key, owner = key[order], owner[order]
         differ = (key[1:] == key[:-1]) & (owner[1:] != owner[:-1])
-        yield _table(slot=np.unique(key[1:][differ] & ((1 << FILTER_BITS) - 1)) + 1)  # bitmaps count from 1
+        yield _table(slot=np.unique(key[1:][differ] & ((1 << FILTER_BITS) - 1)))
 
     slots = (
         sets.select("set_id", "keys")
@@ -154,8 +165,13 @@ def shared_keys(sets: DataFrame) -> np.ndarray:
         .repartition(parts, "part")
         .mapInArrow(match, "slot long")
     )
-    bits = slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")
+    return bit_table(slots)
+
+
+def bit_table(slots: DataFrame) -> np.ndarray:
+    """A table of ``2**FILTER_BITS`` bits, set at the given slots; its size does not depend on the data."""
+    bits = slots.groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")
     )
     table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in bits.toLocalIterator():
@@ -186,30 +202,48 @@ def bit_at(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def may_link(a: str, b: str) -> Column:
+def may_link(a: str, b: str, bits: str) -> Column:
     """Whether the sizes and bitmaps of two sets allow a link: each differing bit is a shingle that one of them lacks."""
-    differ = F.aggregate(
-        F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n
-    )
+    x, y = F.col(f"{a}.{bits}"), F.col(f"{b}.{bits}")
+    if bits != "sketch":  # sizes that may link differ by a factor of two at most
+        half = F.least(F.size(x), F.size(y))
+        x, y = (
+            F.when(
+                F.size(z) > half,
+                F.zip_with(F.slice(z, F.lit(1), half), F.slice(z, half + 1, half), lambda p, q: p.bitwiseXOR(q)),
+            ).otherwise(z)
+            for z in (x, y)
+        )
+    differ = F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * differ <= n + m)
 
 
-def exact_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, path: str) -> DataFrame:
-    """Those of the pairs ``a, b`` of set ids whose sorted shingle arrays overlap enough."""
+def exact_links(pairs: DataFrame, one: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+    """Those of the pairs ``a, b`` of set ids whose bitmaps allow a link and whose sorted shingle arrays overlap enough.
+
+    ``one`` has a row for each set, with the ``holder`` whose text gives its shingles.
+    """
     spark = docs.sparkSession
-    pairs.write.parquet(f"{path}/pairs")
+    for side in "ab":
+        pairs = pairs.join(one.select(F.col("set_id").alias(side), F.struct("n_shingles", "bits").alias(f"{side}_set")), side)
+    pairs.where(may_link("a_set", "b_set", "bits")).select("a", "b").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     ids = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
-    holders = sets.select("set_id", "doc_id").join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+    holders = one.join(ids, "set_id").select(F.col("holder").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot"))
+    wanted = spark.sparkContext.broadcast(bit_table(holders))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            yield _table(set_id=batch.column("set_id"), shingles=_lists([shingle_set(t.as_py(), SHINGLE_WORDS) for t in batch.column("text")]))
+            hits = np.flatnonzero(bit_at(wanted.value, batch.column("doc_id").to_numpy()))
+            sets = [shingle_set(batch.column("text")[int(i)].as_py(), SHINGLE_WORDS) for i in hits]
+            yield _table(set_id=set_ids(sets), shingles=_lists(sets))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("holder"), "text").join(holders, "holder").dropDuplicates(["set_id"])
-    texts.select("set_id", "text").mapInArrow(arrays, "set_id long, shingles array<long>").write.parquet(f"{path}/arrays")
-    found = spark.read.parquet(f"{path}/arrays")
+    # The texts stay where they are read; the few documents that share a holder's bit do no harm.
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    found = rows.mapInArrow(arrays, "set_id long, shingles array<long>").join(ids, "set_id", "left_semi")
+    found.write.parquet(f"{path}/arrays")
+    found = spark.read.parquet(f"{path}/arrays").dropDuplicates(["set_id"])
     left = found.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = found.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -225,28 +259,32 @@ def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     joins groups of near copies without comparing all their pairs. Then the
     sets of each tile that are still in different groups are all compared.
     """
+    spark = docs.sparkSession
     members = key_members(sets, f"{work_dir}/members")
-    one = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
-    side = {s: one.select(F.col("set_id").alias(s), F.struct("n_shingles", "bits").alias(f"{s}_set")) for s in "ab"}
+    holder = F.min(F.struct("doc_id", "n_shingles", "sketch", "bits")).alias("s")
+    one = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(holder)
+    one.select("set_id", F.col("s.doc_id").alias("holder"), "s.n_shingles", "s.sketch", "s.bits").write.parquet(f"{work_dir}/one")
+    one = spark.read.parquet(f"{work_dir}/one")
     firsts = members.groupBy("key").agg(F.min("set_id").alias("b"))
     near = members.join(firsts, "key").where(F.col("set_id") != F.col("b")).select(F.col("set_id").alias("a"), "b").distinct()
-    near = near.join(side["a"], "a").join(side["b"], "b").where(may_link("a_set", "b_set")).select("a", "b")
-    links = exact_links(near, sets, docs, f"{work_dir}/firsts")
+    links = exact_links(near, one, docs, f"{work_dir}/firsts")
 
     groups = components(links, f"{work_dir}/groups")
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     band = F.floor(F.log("n_shingles") / math.log(4 / 3)).cast("int")
-    placed = placed.join(mixed.select("key"), "key").join(one, "set_id").withColumn("band", band)
-    entry = F.struct("set_id", "component", "n_shingles", "bits", "band")
+    sized = one.select("set_id", "n_shingles", "sketch", band.alias("band"))
+    placed = placed.join(mixed.select("key"), "key").join(sized, "set_id")
+    entry = F.struct("set_id", "component", "n_shingles", "sketch", "band")
     # Linked sets are in the same band or in adjoining ones; the smaller set also enters the next tile.
     larger = placed.select("key", F.col("band").alias("tile"), entry.alias("a"))
     smaller = placed.select("key", F.explode(F.array("band", F.col("band") + 1)).alias("tile"), entry.alias("b"))
     once = (F.col("a.band") > F.col("b.band")) | (F.col("a.set_id") < F.col("b.set_id"))
-    met = larger.join(smaller, ["key", "tile"]).where(once & (F.col("a.component") != F.col("b.component")) & may_link("a", "b"))
-    rest = exact_links(met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), sets, docs, f"{work_dir}/tiles")
-    return links.union(rest)
+    apart = F.col("a.component") != F.col("b.component")
+    met = larger.join(smaller, ["key", "tile"]).where(once & apart & may_link("a", "b", "sketch"))
+    rest = met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return links.union(exact_links(rest, one, docs, f"{work_dir}/tiles"))
 
 
 def near_duplicate_groups(docs: DataFrame, work_dir: str) -> DataFrame:
