@@ -7,8 +7,7 @@ from the one after that. So it is late exactly when some file numbered k-2
 or lower holds a date after D. Empty files count as batches.
 
 The rule needs only the newest date of each file. That per-file table has
-one row per feed file, so a running maximum over it is cheap and it can be
-broadcast back to the bars (its size is checked before it is broadcast).
+one row per feed file, so a running maximum over it is cheap.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 # Files whose newest date already closes a day for file k: those up to k - LAG.
 BATCH_LAG = 2
-# Largest per-file table that is broadcast; beyond it the join shuffles.
-MAX_BROADCAST_FILES = 2_000_000
 
 
 def late_horizon(bars: DataFrame, files: DataFrame) -> DataFrame:
@@ -34,10 +31,7 @@ def late_horizon(bars: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _attach_horizon(bars: DataFrame, files: DataFrame) -> DataFrame:
-    horizon = late_horizon(bars, files)
-    if files.count() <= MAX_BROADCAST_FILES:
-        horizon = F.broadcast(horizon)
-    return bars.join(horizon, "file_no", "left")
+    return bars.join(late_horizon(bars, files), "file_no", "left")
 
 
 def is_late():

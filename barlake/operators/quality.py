@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.parse import feed_date_is_bad, feed_number_is_bad
 from barlake.operators.mutate import bad_value_count
-from barlake.schemas import FEED_FIELDS, FEED_TEXT_DDL, NUMERIC_COLUMNS
+from barlake.schemas import FEED_FIELDS, NUMERIC_COLUMNS
+from barlake.sources.feed import parsed_fields
 
 QUOTED = r'"[^"]*"'
 
@@ -27,20 +28,12 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     are not bad, and NaN is valid. ``bad_fields`` lists the bad fields in
     schema order. Fields are split by the same CSV parser the feed reader uses.
     """
-    parsed = lines.where(F.col("text") != "").select(
-        "line_id",
-        "file_no",
-        "text",
-        field_count(F.col("text")).alias("n_fields"),
-        F.from_csv(F.col("text"), F.lit(FEED_TEXT_DDL), {
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-            "nullValue": "",
-            "mode": "PERMISSIVE",
-        }).alias("f"),
+    counted = lines.where(F.col("text") != "").select(
+        "line_id", "file_no", "text", field_count(F.col("text")).alias("n_fields")
     )
-    checks = [F.when(feed_date_is_bad(F.col("f.date")), F.lit("date"))] + [
-        F.when(feed_number_is_bad(F.col(f"f.{c}")), F.lit(c)) for c in NUMERIC_COLUMNS
+    parsed = counted.select("*", parsed_fields(F.col("text")))
+    checks = [F.when(feed_date_is_bad("date"), F.lit("date"))] + [
+        F.when(feed_number_is_bad(c), F.lit(c)) for c in NUMERIC_COLUMNS
     ]
     with_bad = parsed.select(
         "line_id", "file_no", "text", "n_fields", F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("bad_fields")

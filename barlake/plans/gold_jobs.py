@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import mutate, query, trend, versions
 from barlake.operators.quality import validate_uploads
+from barlake.schemas import GOLD_COLUMNS
 from barlake.session import workspace
 from barlake.sources.changes import ChangeTable
 from barlake.sources.tables import read_table
@@ -190,6 +191,11 @@ def corrections_validation(spark: SparkSession, tables_dir: str, quarantine_path
     return report
 
 
+def _fingerprint(rows: DataFrame) -> tuple:
+    """Row count and order-free hash sum of a snapshot."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*GOLD_COLUMNS).cast("decimal(38,0)"))).first())
+
+
 def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show: bool = True) -> DataFrame:
     """The project's order: delete outliers, read falling days, merge upload ``u``, check.
 
@@ -199,6 +205,7 @@ def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show:
     """
     table = gold_table(spark, tables_dir)
     base_version = table.latest_version()
+    before = _fingerprint(table.current())
     after_delete = delete_outliers_in(table)
     falling = query.above(after_delete, 2)
     if show:
@@ -209,9 +216,7 @@ def gold_maintenance_run(spark: SparkSession, tables_dir: str, u: int = 1, show:
         pass
     if show:
         table.history().show(truncate=False)
-    # Version L reads the base log alone: it is never rewritten, and every
-    # version this job added lies above L.
-    if any(v <= base_version for v in table.own_versions()):
+    if _fingerprint(table.as_of(base_version)) != before:
         raise RuntimeError(f"version {base_version} no longer reads as before")
     return table.current()
 

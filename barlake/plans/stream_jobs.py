@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from barlake.operators import export
 from barlake.operators.metrics import daily_metrics
-from barlake.operators.query import above
 from barlake.operators.repair import repair
-from barlake.schemas import BRONZE_SCHEMA, CHANGE_SCHEMA, FEED_TEXT_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA
+from barlake.schemas import BRONZE_SCHEMA, FEED_TEXT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
 from barlake.sources.changes import ChangeTable
 from barlake.sources.feed import CSV_READ_OPTIONS, read_bars, typed_bars
 from barlake.streaming import layers, tail
@@ -76,10 +75,7 @@ def run_gold(
 
 def appended(table: ChangeTable) -> DataFrame:
     """Rows the stream inserted into ``table``'s own versions, with their version."""
-    if not table.own_versions():
-        return table.spark.createDataFrame([], CHANGE_SCHEMA).select("version", *GOLD_COLUMNS)
-    own = table.spark.read.schema(CHANGE_SCHEMA).option("basePath", table.path).parquet(table.path)
-    return own.where(F.col("change_type") == "insert").select("version", *GOLD_COLUMNS)
+    return table.own_changes().where(F.col("change_type") == "insert").select("version", *GOLD_COLUMNS)
 
 
 def gold_daily_stream(spark: SparkSession, bronze_dir: str, root: str) -> DataFrame:
@@ -87,15 +83,6 @@ def gold_daily_stream(spark: SparkSession, bronze_dir: str, root: str) -> DataFr
     return appended(run_gold(spark, bronze_dir, root)).select(*GOLD_COLUMNS)
 
 
-def gold_stream_versions(spark: SparkSession, bronze_dir: str, root: str, base: DataFrame) -> DataFrame:
-    """Append the per-file stream to an existing versioned gold table.
-
-    Versions follow ``base``'s newest one; returns every inserted row with
-    its version.
-    """
-    return appended(run_gold(spark, bronze_dir, root, base=base))
-
-
 def gold_single_batch(spark: SparkSession, bronze_dir: str, root: str) -> DataFrame:
     """The gold stream over all bronze in one batch, then a restart that adds nothing."""
     run_gold(spark, bronze_dir, root, files_per_batch=None)
@@ -126,24 +113,11 @@ def restart_resume(
     return again
 
 
-def falling_day_alerts(spark: SparkSession, gold_path: str, root: str, threshold: float = 2.0) -> DataFrame:
-    """Stream an alert for each ticker-day the gold stream closes with a move above ``threshold``.
-
-    The alert stream is chained on the gold table: it reads the rows each
-    APPEND version inserted, as they are committed, and keeps those above
-    the threshold. It is stateless, so it takes whatever versions are
-    pending in one batch.
-    """
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("basePath", gold_path)
-    alerts = above(tail.appended_rows(reader.parquet(gold_path)), threshold).select(*GOLD_COLUMNS)
-    writer = (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", _ck(root, "alerts"))
-        .trigger(availableNow=True)
-    )
-    writer.start(f"{root}/alerts").awaitTermination()
-    return spark.read.parquet(f"{root}/alerts").select(*GOLD_COLUMNS)
+def falling_day_alerts(spark: SparkSession, bronze_dir: str, root: str, threshold: float = 2.0) -> DataFrame:
+    """Stream an alert for each ticker-day with a move above ``threshold`` as soon as a feed file closes the day."""
+    source = layers.silver_from_bronze_files(spark, bronze_dir)
+    layers.start_alerts(spark, source, f"{root}/alerts", _ck(root, "alerts"), threshold)
+    return _read(spark, f"{root}/alerts", GOLD_SCHEMA)
 
 
 def tail_gold(spark: SparkSession, table_dir: str, root: str, echo: bool = False) -> DataFrame:

@@ -52,7 +52,9 @@ CHANGE_META = [
     T.StructField("operation", T.StringType()),
     T.StructField("change_type", T.StringType()),
 ]
-CHANGE_SCHEMA = T.StructType(CHANGE_META + GOLD_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+# The stream and micro-batch that committed the row, if a stream did.
+CHANGE_ORIGIN = [T.StructField("batch_id", T.LongType()), T.StructField("stream_id", T.StringType())]
+CHANGE_SCHEMA = T.StructType(CHANGE_META + GOLD_SCHEMA.fields + CHANGE_ORIGIN)
 CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
 
 CORRECTION_COLUMNS = GOLD_COLUMNS

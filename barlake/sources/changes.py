@@ -8,7 +8,7 @@ new versions follow the base's newest version. One writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import versions
@@ -17,7 +17,7 @@ from barlake.sources import storage
 
 
 def normalize_changes(df: DataFrame) -> DataFrame:
-    """Change rows with the table's columns and types (``batch_id`` may be absent)."""
+    """Change rows with the table's columns and types; absent columns are NULL."""
     cols = []
     for field in CHANGE_SCHEMA.fields:
         if field.name in df.columns:
@@ -60,13 +60,7 @@ class ChangeTable:
         if self.base is not None:
             parts.append(self.base)
         if self.own_versions():
-            own = (
-                self.spark.read.schema(CHANGE_SCHEMA)
-                .option("basePath", self.path)
-                .parquet(self.path)
-                .select(*CHANGE_COLUMNS)
-            )
-            parts.append(own)
+            parts.append(self.own_changes())
         if not parts:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
         out = parts[0]
@@ -74,6 +68,14 @@ class ChangeTable:
             out = out.unionByName(p)
         return out
 
+    def own_changes(self) -> DataFrame:
+        """Change rows of this table's own finished versions."""
+        if not self.own_versions():
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        # Versions finish in order, so an unfinished one is above all finished ones.
+        own = self.spark.read.schema(CHANGE_SCHEMA).option("basePath", self.path).parquet(self.path)
+        return own.where(F.col("version") <= self.own_versions()[-1]).select(*CHANGE_COLUMNS)
+
     def latest_version(self) -> int:
         """The newest version, or -1 for an empty table."""
         own = self.own_versions()
@@ -99,16 +101,21 @@ class ChangeTable:
         return versions.history(self.changes())
 
     # ---- writing -------------------------------------------------------
+    def _check_unfinished(self, version: int) -> None:
+        if storage.exists(self.spark, f"{self.path}/version={version}/_SUCCESS"):
+            raise RuntimeError(f"version {version} of {self.path} exists; another writer has committed it")
+
     def commit(
-        self, rows: DataFrame, operation: str, batch_id: int | None = None, known_nonempty: bool = False
+        self, rows: DataFrame, operation: str, batch_id: int | None = None, stream_id: str | None = None
     ) -> int | None:
         """Commit change rows (gold columns plus ``change_type``) as the next version.
 
         Returns the new version, or ``None`` when ``rows`` is empty, in which
-        case no version is added. A retried commit of the same version
-        overwrites an unfinished attempt.
+        case no version is added. A retried commit overwrites an unfinished
+        attempt at the same version; a finished version is never overwritten.
         """
         version = self.latest_version() + 1
+        self._check_unfinished(version)
         target = f"{self.path}/version={version}"
         out = rows.select(
             F.current_timestamp().alias("committed_at"),
@@ -116,9 +123,11 @@ class ChangeTable:
             F.col("change_type"),
             *[F.col(c).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in GOLD_COLUMNS],
             F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(stream_id).cast("string").alias("stream_id"),
         )
-        out.write.mode("overwrite").parquet(target)
-        if not known_nonempty and self.spark.read.schema(CHANGE_SCHEMA).parquet(target).isEmpty():
+        written = Observation()
+        out.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+        if not written.get["n"]:
             storage.remove_own(self.spark, target)
             return None
         self.own_versions().append(version)
@@ -137,6 +146,8 @@ class ChangeTable:
         first = self.latest_version() + 1
         if versions_in_order != list(range(first, first + len(versions_in_order))):
             raise ValueError("versions must follow the newest version without gaps")
+        for v in versions_in_order:
+            self._check_unfinished(v)
         offset_us = (F.col("version") - F.lit(first)) * F.lit(1000)
         out = rows.select(
             F.col("version").cast("long"),
@@ -145,22 +156,18 @@ class ChangeTable:
             F.col("change_type"),
             *[F.col(c).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in GOLD_COLUMNS],
             F.lit(None).cast("long").alias("batch_id"),
+            F.lit(None).cast("string").alias("stream_id"),
         )
-        out.write.mode("append").partitionBy("version").parquet(self.path)
+        # A retry replaces the folders that an unfinished attempt left.
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("version").parquet(self.path)
         for v in versions_in_order:
             storage.touch(self.spark, f"{self.path}/version={v}/_SUCCESS")
             self.own_versions().append(v)
         return versions_in_order
 
-    def last_batch_id(self) -> int | None:
-        """The stream batch that wrote the newest own version, if a stream wrote it."""
-        own = self.own_versions()
-        if not own:
+    def last_batch_id(self, stream_id: str) -> int | None:
+        """The newest micro-batch that the stream has committed to any of this table's own versions."""
+        if not self.own_versions():
             return None
-        row = (
-            self.spark.read.schema(CHANGE_SCHEMA)
-            .parquet(f"{self.path}/version={own[-1]}")
-            .agg(F.max("batch_id"))
-            .first()
-        )
-        return None if row[0] is None else int(row[0])
+        return self.own_changes().where(F.col("stream_id") == stream_id).agg(F.max("batch_id")).first()[0]

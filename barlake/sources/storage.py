@@ -57,6 +57,9 @@ def publish_in_order(spark: SparkSession, paths: list[str], start_ms: int, step_
     fs, _ = _fs_and_path(spark, paths[0])
     for i, path in enumerate(paths):
         fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), start_ms + i * step_ms, -1)
+    last = fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(paths[-1])).getModificationTime()
+    if abs(last - (start_ms + (len(paths) - 1) * step_ms)) >= 1000:
+        raise RuntimeError(f"{paths[-1]}: this store keeps no set modification times, so a stream would read files in any order")
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

@@ -15,6 +15,7 @@ from barlake.plans import stream_jobs
 from barlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA
 from barlake.sources import storage
 from barlake.sources.changes import ChangeTable
+from barlake.streaming import layers
 
 
 def write_bronze_files(spark, root: str, files: dict[int, list[tuple]]) -> str:
@@ -118,17 +119,49 @@ def test_tail_passes_deletes_and_merges(spark, scratch):
     assert sorted((r["version"], r["name"]) for r in shown) == [(0, "A"), (1, "A"), (4, "C")]
 
 
-def test_state_partitions_follow_parallelism_not_a_large_session_setting(spark, scratch):
-    from barlake.streaming.layers import state_partitions_for
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
-    try:
-        assert state_partitions_for(spark) == min(200, spark.sparkContext.defaultParallelism)
-        assert state_partitions_for(spark, 3) == 3
-        bronze = write_bronze_files(spark, scratch, WATERMARK_FEED)
-        got = volumes(stream_jobs.gold_daily_stream(spark, bronze, scratch))
-        assert got == {"2020-01-01": 7.0, "2020-01-02": 10.0}
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def test_new_stream_keeps_the_partitions_asked_for(spark, scratch):
+    bronze = write_bronze_files(spark, scratch, WATERMARK_FEED)
+    source = layers.silver_from_bronze_files(spark, bronze)
+    for name, asked, expected in (("own", 3, 3), ("session", None, int(spark.conf.get("spark.sql.shuffle.partitions")))):
+        table = ChangeTable(spark, f"{scratch}/{name}")
+        layers.start_gold(spark, source, table, f"{scratch}/_{name}", state_partitions=asked)
+        assert volumes(stream_jobs.appended(table)) == {"2020-01-01": 7.0, "2020-01-02": 10.0}
+        offsets = spark.read.text(f"{scratch}/_{name}/offsets/0").collect()
+        assert any(f'"spark.sql.shuffle.partitions":"{expected}"' in r[0] for r in offsets)
+
+
+def gold(spark, name: str):
+    return spark.createDataFrame([(name, dt.datetime(2020, 1, 1), 1.0, 1.0, 3.0)], GOLD_SCHEMA)
+
+
+def test_replay_after_a_delete_commits_nothing(spark, scratch):
+    path = f"{scratch}/gold"
+    layers.GoldVersionWriter(ChangeTable(spark, path)).write(gold(spark, "A"), 0, "stream")
+    table = ChangeTable(spark, path)
+    layers.GoldVersionWriter(table).write(gold(spark, "B"), 1, "stream")
+    table.commit(mutate.delete_changes(table.current(), F.col("name") == "A"), "DELETE")
+    layers.GoldVersionWriter(ChangeTable(spark, path)).write(gold(spark, "B"), 1, "stream")
+    assert [r["name"] for r in ChangeTable(spark, path).current().collect()] == ["B"]
+
+
+def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark, scratch):
+    first = write_bronze_files(spark, f"{scratch}/a", WATERMARK_FEED)
+    second = write_bronze_files(spark, f"{scratch}/b", {k: [(d and d.replace("2020", "2021"), v) for d, v in rows] for k, rows in WATERMARK_FEED.items()})
+    table = ChangeTable(spark, f"{scratch}/gold")
+    for bronze, checkpoint in ((first, "one"), (second, "two"), (second, "two")):
+        layers.start_gold(spark, layers.silver_from_bronze_files(spark, bronze), table, f"{scratch}/{checkpoint}")
+    assert volumes(stream_jobs.appended(table)) == {
+        "2020-01-01": 7.0, "2020-01-02": 10.0, "2021-01-01": 7.0, "2021-01-02": 10.0
+    }
+
+
+def test_alerts_come_before_the_last_file(spark, scratch):
+    # Made-up feed in which the ticker falls by half on its first day.
+    bronze = write_bronze_files(spark, scratch, {0: [("2020-01-01", 1)], 1: [("2020-01-02", 1)], 2: [("2020-01-03", 1)]})
+    alerts = stream_jobs.falling_day_alerts(spark, bronze, scratch, threshold=-1.0)
+    assert {r["timestamp"].day for r in alerts.collect()} == {1, 2}
+    later = {3: [("2020-01-04", 1)]}
+    more = write_bronze_files(spark, f"{scratch}/more", later)
+    os.rename(f"{more}/file_no=3".removeprefix("file:"), f"{bronze}/file_no=3".removeprefix("file:"))
+    alerts = stream_jobs.falling_day_alerts(spark, bronze, scratch, threshold=-1.0)
+    assert {r["timestamp"].day for r in alerts.collect()} == {1, 2, 3}

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from barlake.operators import mutate, versions
 from barlake.operators.versions import UnknownVersionError
 from barlake.schemas import GOLD_SCHEMA
+from barlake.sources import storage
 from barlake.sources.changes import ChangeTable
 
 D15 = dt.datetime(2013, 2, 15)
 D14 = dt.datetime(2013, 2, 14)
 NAN = float("nan")
+GOLD_DDL = "name string, timestamp timestamp, max_range double, volume_sum double, delta_total_percents double"
 
 # Made-up gold rows around the thresholds: exactly 2, beyond 2 either way, NULL and NaN.
 GOLD_V0 = [
@@ -173,3 +175,27 @@ def test_validation_quarantines_rejected_uploads(spark, data_dir, scratch):
     assert sorted(r[0] for r in held.select("upload_no").distinct().collect()) == rejected
     source = spark.read.parquet(f"{tables}/bar_corrections.parquet").where(F.col("upload_no").isin(rejected))
     assert held.count() == source.count()
+
+
+def test_a_retried_commit_of_many_versions_gives_each_row_once(spark, scratch):
+    path = f"{scratch}/gold"
+    rows = spark.createDataFrame([(0, "A", D15, 1.0, 1.0, 1.0), (1, "B", D15, 1.0, 1.0, 1.0)], f"version long, {GOLD_DDL}")
+    rows = rows.withColumn("change_type", F.lit("insert"))
+    # An attempt that stopped before its versions were marked as finished.
+    ChangeTable(spark, path).commit_many(rows, "MERGE", [0, 1])
+    for v in (0, 1):
+        storage.remove_own(spark, f"{path}/version={v}/_SUCCESS")
+    assert ChangeTable(spark, path).changes().count() == 0
+    table = ChangeTable(spark, path)
+    table.commit_many(rows, "MERGE", [0, 1])
+    assert sorted(r["name"] for r in table.current().collect()) == ["A", "B"]
+    assert table.history().count() == 2
+
+
+def test_finished_versions_are_not_overwritten(spark, table):
+    other = ChangeTable(spark, table.path)
+    more = spark.createDataFrame(GOLD_V0[:1], GOLD_SCHEMA).withColumn("change_type", F.lit("insert"))
+    assert other.latest_version() == 0 and table.commit(more, "APPEND") == 1
+    with pytest.raises(RuntimeError, match="another writer"):
+        other.commit(more, "APPEND")
+    assert table.current().count() == len(GOLD_V0) + 1
