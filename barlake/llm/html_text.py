@@ -26,6 +26,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var".split()
 )
+# These may stand inside a paragraph, though their content is no part of it.
+EMBEDDED = frozenset("script style noscript template iframe object svg canvas audio video map button select textarea".split())
 # Elements that never hold the article's own text.
 CUT_TAGS = frozenset(
     "head title script style noscript template iframe object svg canvas audio video map nav footer aside form button"
@@ -89,7 +91,7 @@ class PageTree(HTMLParser):
         return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE and tag not in VOID or tag == "hr":
+        if tag not in INLINE and tag not in VOID and tag not in EMBEDDED or tag == "hr":
             self._close_within({"p"}, INLINE)
         if tag in ENDS:
             self._close_within(ENDS[tag], None)
