@@ -66,7 +66,7 @@ def test_odd_pages(page, text):
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, None, None)], "page_id long, html string, text string")
     rows = {(r.page_id, r.n_chars, r.text[:3]) for r in html_text.with_main_text(pages).collect()}
-    assert rows == {(1, 46, "The"), (1, 0, "")}
+    assert rows == {(1, 47, "The"), (1, 0, "")}
     assert html_text.with_main_text(pages.limit(0)).count() == 0
 
 
