@@ -49,7 +49,7 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each of ``2**ORDER_BITS`` hash slots are: 0 for the usual, more for hot ones.
+    """How common the shingles of each of ``2**ORDER_BITS`` hash slots are, on a scale of 16 bits.
 
     All documents count. The table of counts has one size for any input.
     """
@@ -76,14 +76,13 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(size)
     for row in rows:
         counts.reshape(parts, -1)[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    usual = counts.mean()
-    return np.log2(1 + np.maximum(0, counts - usual) / (4 * math.sqrt(usual) + 4)).astype(np.uint8)
+    return (np.log1p(counts) * (65535 / max(1.0, np.log1p(counts.max())))).astype(np.uint16)
 
 
 def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The first shingles in the global order: one more than may be missing from a linked set."""
     slots = (shingles & np.uint64((1 << ORDER_BITS) - 1)).astype(np.int64)
-    order = levels[slots].astype(np.uint64) << np.uint64(56) | mix(shingles) >> np.uint64(8)
+    order = levels[slots].astype(np.uint64) << np.uint64(48) | mix(shingles) >> np.uint64(16)
     n = len(order) - -(-3 * len(order) // 4) + 1
     return order if n >= len(order) else np.partition(order, n)[:n]
 
