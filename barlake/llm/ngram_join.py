@@ -128,39 +128,43 @@ def document_sets(docs: DataFrame, path: str) -> DataFrame:
 
 
 def shared_keys(sets: DataFrame) -> np.ndarray:
-    """A fixed table of bits, set for every key that two different sets hold; others may share a bit."""
+    """A fixed table of bits, set for every key that two different sets of like size hold; others may share a bit."""
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("keys")
-            owners = np.repeat(batch.column("set_id").to_numpy().astype(np.int32), np.diff(keys.offsets.to_numpy()))
-            values = keys.flatten().to_numpy()
-            pairs = np.stack([values, owners])
-            part = values % parts
+            n_keys = np.diff(keys.offsets.to_numpy())
+            # A fourth of a size band to a level, so sets that may link are four levels apart at most.
+            level = np.minimum(255, 4 * np.log(batch.column("n_shingles").to_numpy()) / math.log(4 / 3))
+            columns = {
+                "keys": keys.flatten().to_numpy(),
+                "owners": np.repeat(batch.column("set_id").to_numpy().astype(np.int32), n_keys),
+                "levels": np.repeat(level.astype(np.uint8), n_keys),
+            }
+            part = columns["keys"] % parts
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
-            blocks = [pairs[:, order[a:b]] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            yield _table(
-                part=np.arange(parts, dtype=np.int32),
-                keys=pa.array([b[0].tobytes() for b in blocks], pa.binary()),
-                owners=pa.array([b[1].astype(np.int32).tobytes() for b in blocks], pa.binary()),
-            )
+            blocks = {
+                name: pa.array([c[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+                for name, c in columns.items()
+            }
+            yield _table(part=np.arange(parts, dtype=np.int32), **blocks)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+        found = {"keys": [np.empty(0, np.int64)], "owners": [np.empty(0, np.int32)], "levels": [np.empty(0, np.uint8)]}
         for batch in batches:
-            keys += [np.frombuffer(b.as_py(), np.int64) for b in batch.column("keys")]
-            owners += [np.frombuffer(b.as_py(), np.int32) for b in batch.column("owners")]
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key, kind="stable")
-        key, owner = key[order], owner[order]
-        differ = (key[1:] == key[:-1]) & (owner[1:] != owner[:-1])
+            for name, blocks in found.items():
+                blocks += [np.frombuffer(b.as_py(), blocks[0].dtype) for b in batch.column(name)]
+        key, owner, level = (np.concatenate(blocks) for blocks in found.values())
+        order = np.lexsort((level, key))
+        key, owner, level = key[order], owner[order], level[order].astype(np.int16)
+        differ = (key[1:] == key[:-1]) & (owner[1:] != owner[:-1]) & (np.diff(level) <= 5)
         yield _table(slot=np.unique(key[1:][differ] & ((1 << FILTER_BITS) - 1)))
 
     slots = (
-        sets.select("set_id", "keys")
-        .mapInArrow(deal, "part int, keys binary, owners binary")
+        sets.select("set_id", "n_shingles", "keys")
+        .mapInArrow(deal, "part int, keys binary, owners binary, levels binary")
         .repartition(parts, "part")
         .mapInArrow(match, "slot long")
     )
