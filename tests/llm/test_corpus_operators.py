@@ -110,8 +110,10 @@ def test_repeated_line_chunks_are_removed_once(spark, scratch):
     got = {r.doc.doc_id: (r.text, r.removed) for r in line_chunks.without_repeated_chunks(docs, scratch).collect()}
     texts = dict(rows)
     assert all(got[i] == (texts[i], 0) for i in (1, 3, 4, 5, 6, 7, None))
-    left = got[2][0].split("\n")
-    assert got[2][1] > 0 and {"other start", "end"} <= set(left) and len(left) < 15
+    chunks = {r.doc_id: r.c for r in docs.select("doc_id", line_chunks.line_chunks(F.col("text")).alias("c")).collect()}
+    seen = {c.text for c in chunks[1]}
+    kept = [c.text for c in chunks[2] if c.lines < 2 or c.text not in seen]
+    assert got[2] == ("\n".join(kept), len(chunks[2]) - len(kept)) and len(chunks[2]) > len(kept) + 2
     stage = line_chunks.drop_repeated_chunks(docs, f"{scratch}-stage")
     assert stage.columns == docs.columns and stage.count() == len(rows)
     assert stage.where("doc_id = 2 and n_chars = length(text)").count() == 1
