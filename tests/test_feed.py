@@ -13,6 +13,7 @@ import math
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -105,3 +106,12 @@ def test_malformed_lines_like_the_rules(spark, sf001):
         if len(f) != 7 or bad:
             want[line_id] = (len(f), bad)
     assert got == want
+
+
+def test_lines_of_only_spaces_are_kept(spark, scratch):
+    folder = Path(scratch.removeprefix("file:"))
+    folder.mkdir(parents=True)
+    (folder / "bars_000003.csv").write_text("   \n\n2020-01-02,1,2,0.5,1.5,10,ABC\n")
+    rows = read_bars(spark, scratch).collect()
+    assert sorted((r["file_no"], r["name"]) for r in rows if r["name"]) == [(3, "ABC")]
+    assert len(rows) == 2 and all(r["file_no"] == 3 for r in rows)

@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators.quality import malformed_lines
 from barlake.plans import bars_jobs, gold_jobs
 from barlake.schemas import GOLD_SCHEMA
 from barlake.sources.changes import ChangeTable
+from barlake.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -62,3 +64,8 @@ def test_versions_prune_later_folders(spark, scratch):
 def test_no_python_in_the_plan(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_feed_lines_are_parsed_once(spark, sf001):
+    plan = plan_of(malformed_lines(read_table(spark, sf001, "bar_lines")))
+    assert plan.count("from_csv(") == 1
