@@ -104,25 +104,40 @@ def test_repeated_line_chunks_are_removed_once(spark, scratch):
         (5, ""),
         (6, "\n\n\n"),
         (7, "\n\n\n"),
+        (8, "\n".join(["\n", *passage, ""])),
+        (9, "\n".join(["x", *passage[7:9], "y", passage[3], "z"])),
+        (10, "same id"),
+        (10, "\n".join(["u", "v", *passage[:2]])),
+        (10, "k\nl\nm\nn"),
         (None, "\n".join(passage)),
     ]
-    docs = spark.createDataFrame(rows, DOCS).select("*", F.length("text").alias("n_chars"), F.lit("clash").alias("chunks"))
-    got = {r.doc.doc_id: (r.text, r.removed) for r in line_chunks.without_repeated_chunks(docs, scratch).collect()}
-    texts = dict(rows)
-    assert all(got[i] == (texts[i], 0) for i in (1, 3, 4, 5, 6, 7, None))
-    chunks = {r.doc_id: r.c for r in docs.select("doc_id", line_chunks.line_chunks(F.col("text")).alias("c")).collect()}
-    seen = {c.text for c in chunks[1]}
-    kept = [c.text for c in chunks[2] if c.lines < 2 or c.text not in seen]
-    assert got[2] == ("\n".join(kept), len(chunks[2]) - len(kept)) and len(chunks[2]) > len(kept) + 2
+    docs = spark.createDataFrame(rows, DOCS).select("*", F.length("text").alias("n_chars"), F.lit("clash").alias("cuts"))
+    got = {(r.doc.doc_id, r.doc.text): (r.text, r.removed) for r in line_chunks.without_repeated_chunks(docs, scratch).collect()}
+    changed = {rows[1]: ("other start\nsecond line\nend", 30), rows[7]: ("\n\n", 30), rows[8]: (f"x\ny\n{passage[3]}\nz", 2), rows[10]: ("u\nv", 2)}
+    assert got == {row: changed.get(row, (row[1], 0)) for row in rows}
     stage = line_chunks.drop_repeated_chunks(docs, f"{scratch}-stage")
-    assert stage.columns == docs.columns and stage.count() == len(rows)
+    assert stage.columns == docs.columns and stage.count() == len(rows) - 1 and stage.where("doc_id = 8").count() == 0
     assert stage.where("doc_id = 2 and n_chars = length(text)").count() == 1
 
 
-def test_chunks_join_to_the_text(spark):
-    texts = ["", "a", "a\n", "\n", "\n".join(prose(1, 300))]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert rows.where(F.array_join(line_chunks.line_chunks(F.col("text"))["text"], "\n") == F.col("text")).count() == len(texts)
+def test_removed_lines_equal_brute_force(spark, scratch):
+    rng = random.Random(4)
+    rows = [(i, "\n".join(rng.choices(["a", "b", "c", "d", "e e", "", " ", *map(str, range(30))], k=rng.randint(1, 25)))) for i in range(60)]
+    rows += [(60, "r\n" * 5 + "end"), (61, rows[0][1])]
+    first: dict[tuple, tuple] = {}
+    expected = {}
+    for i, text in rows:
+        lines = text.split("\n")
+        filled = [k for k, x in enumerate(lines) if x.strip()]
+        gone: set[int] = set()
+        for a, b in zip(filled, filled[1:], strict=False):
+            doc, end = first.setdefault((lines[a], lines[b]), (i, b))
+            if doc != i or a > end:
+                gone |= set(range(a, b + 1))
+        expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    assert {r.doc.doc_id: (r.text, r.removed) for r in line_chunks.without_repeated_chunks(docs, scratch).collect()} == expected
+    assert expected[60] == ("r\nr\nend", 3)
 
 
 # ---- repeated passages
