@@ -7,7 +7,8 @@ have the largest summed density is the article's body; an enclosing
 ``article`` or ``main`` element is taken whole. Without one, the smallest
 density on the path from that element up to the body is the threshold that
 any further section must reach. Menus, adverts, comments and the like are cut
-from the tree beforehand.
+from the tree beforehand, but not what wraps the page's own text, such as a
+form around the whole page: there, only the parts inside are judged.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ CUT_WORDS = frozenset(
     " popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 WHOLE = frozenset(["article", "main"])
+# What is below these is never shown as text of the page.
+UNSEEN = EMBEDDED | {"title"}
+# How an element is marked: a wrapper of the page's text may bear the first mark, but hardly the second.
+LOOSE, FIRM = 1, 2
 HEADINGS = frozenset("h1 h2 h3".split())
 # An opening tag ends an open element of these kinds in the same container.
 ENDS = {
@@ -57,12 +62,12 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "cut", "parts", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "mark", "cut", "parts", "own", "free", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Element | None, cut: bool):
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: Element | None, mark: int):
+        self.tag, self.parent, self.mark, self.cut = tag, parent, mark, False
         self.parts: list[Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.free = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
@@ -71,24 +76,27 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("html", None, False)
+        self.root = Element("html", None, 0)
         self.elements = [self.root]
         self.open = [self.root]
 
-    def _cuts(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in CUT_TAGS:
-            return True
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in CUT_TAGS and tag not in ("head", "form"):  # a head without an end tag holds the body
+            return FIRM
         if tag == "header":  # an article's own header holds its title
-            return not any(e.tag in WHOLE for e in self.open)
+            return 0 if any(e.tag in WHOLE for e in self.open) else FIRM
         if tag in ("html", "body") or tag in WHOLE:
-            return False
+            return 0
+        mark = LOOSE if tag in CUT_TAGS else 0
         for name, value in attrs:
-            if name == "hidden" or name == "role" and value in CUT_ROLES:
-                return True
-            if name in ("class", "id") and value:
+            if name == "hidden" or name == "role" and value in CUT_ROLES and value != "form":
+                return FIRM
+            if name == "role" and value == "form":
+                mark = LOOSE
+            elif name in ("class", "id") and value and not mark:
                 if any(w.lower() in CUT_WORDS for w in NAME_WORD.findall(value)) or value.lower() in ("header", "site-header"):
-                    return True
-        return False
+                    mark = LOOSE
+        return mark
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag not in VOID and tag not in EMBEDDED or tag == "hr":
@@ -98,7 +106,7 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         if tag == "html" or tag == "body" and any(e.tag == "body" for e in self.open):
             return
-        element = Element(tag, parent, parent.cut or self._cuts(tag, attrs))
+        element = Element(tag, parent, self._mark(tag, attrs))
         parent.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -131,12 +139,49 @@ class PageTree(HTMLParser):
         self.open[-1].parts.append(data)
 
 
+def _cut(elements: list[Element]) -> None:
+    """Cut the marked elements with all below them, except those around the page's own text."""
+    for e in reversed(elements):
+        e.own = sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
+        e.free = 0 if e.tag == "a" or e.tag in UNSEEN else e.free + e.own
+        if e.parent is not None:
+            e.parent.free += e.free
+    left = elements[0].free  # outside links and marked elements
+    within: set[int] = set()
+    wholes = []
+    for e in elements[1:]:
+        e.cut = e.parent.cut or e.mark > 0
+        if e.cut and not e.parent.cut:
+            left -= e.free
+        if id(e.parent) in within or e.tag in UNSEEN:
+            within.add(id(e))
+        elif e.tag in WHOLE:  # the outermost only: comments may be articles within one
+            within.add(id(e))
+            if e.free:
+                wholes.append(e)
+    if left == elements[0].free:
+        return
+    # An article may also be a teaser beside the text, so it must outweigh what is left without it.
+    lost = [e for e in wholes if e.cut and (e.tag == "main" or e.free > left)]
+    spared: set[int] = set()
+    if lost:
+        e = max(lost, key=lambda e: (e.tag == "main", e.free))
+        while e is not None:
+            spared.add(id(e))
+            e = e.parent
+    elif all(e.cut for e in wholes):
+        spared = {id(e) for e in elements if e.mark == LOOSE and 2 * e.free > elements[0].free}
+    if spared:
+        for e in elements[1:]:
+            e.cut = e.parent.cut or e.mark > 0 and id(e) not in spared
+
+
 def _measure(elements: list[Element]) -> None:
     """Set every element's counts and densities, leaves first."""
     for e in reversed(elements):
         if e.cut:
             continue
-        e.chars += sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
+        e.chars += e.own
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.link_tags + 1
         if e.parent is not None:
@@ -220,6 +265,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    _cut(tree.elements)
     _measure(tree.elements)
     return "\n\n".join(block for e in _content(tree.elements) for block in _blocks(e))
 

@@ -58,6 +58,29 @@ def test_densest_part_of_a_page_without_article():
     assert html_text.main_text(page) == "\n\n".join(["Head"] + [prose(i, 40) for i in range(5)])
 
 
+TEXT = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+ASIDE = f"<div class='sidebar'><p>{prose(9, 30)}</p></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'><article>{TEXT}</article>{ASIDE}</div>",
+        f"<div class='content has-sidebar'><div>{TEXT}</div>{ASIDE}</div>",
+        f"<form id='page'><div class='nav-open'><main>{TEXT}</main></div>{ASIDE}</form>",
+        f"<form><div>{TEXT}</div>{ASIDE}</form>",
+        f"<head><title>T</title><body><div>{TEXT}</div>{ASIDE}",
+        f"<div class='has-sidebar'><main>{TEXT}</main></div><div id='comments'>{ASIDE * 9}</div>",
+        # Teasers and comments may be articles too, and comments longer than the text.
+        f"<div>{TEXT}</div><div class='sidebar'><article><p>{prose(9, 30)}</p></article></div>",
+        f"<article>{TEXT}<div id='comments'><article><p>{prose(9, 900)}</p></article></div></article>",
+        f"<article>{TEXT}</article><div id='comments'><p>{prose(9, 100)}</p></div>",
+    ],
+)
+def test_wrappers_of_the_text_are_not_cut(page):
+    assert html_text.main_text(page) == "\n\n".join(prose(i, 40) for i in range(4))
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>", ""), ("<div>" * 3000 + "deep", "deep")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
