@@ -207,8 +207,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame, work_dir: str, limit
     nodes = _stored(nodes.withColumns(own), f"{work_dir}/tree")
 
     state = nodes.select("node", "parent", "depth", "conv_id", "size", *own, *[F.col(f"own_{c}").alias(c) for c in SUMS])
-    # The root's own split needs no search: its children are the tops of the first components.
-    small, done = _split_large(state.withColumn("top", F.lit(ROOT)), _with_root(through, lengths), work_dir, limit)
+    state = _stored(state.withColumn("top", F.lit(ROOT)), f"{work_dir}/state-0")
+    small, done = _split_large(state, _with_root(through, lengths), work_dir, limit)
     totals = None
     for part in small:
         part = part.repartition("top").sortWithinPartitions("top").mapInArrow(_sum_small, "node string, n_leaves long, saved_tokens long")
