@@ -30,21 +30,22 @@ def late_horizon(bars: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.select("file_no", F.max("newest").over(running).alias("closed_before"))
 
 
-def _attach_horizon(bars: DataFrame, files: DataFrame) -> DataFrame:
-    return bars.join(late_horizon(bars, files), "file_no", "left")
-
-
 def is_late():
     return F.coalesce(F.col("date") < F.col("closed_before"), F.lit(False))
 
 
+def drop_late(bars: DataFrame, horizon: DataFrame) -> DataFrame:
+    """The dated ``bars`` that are not late by ``horizon``; ``bars`` may be a stream."""
+    dated = bars.where(F.col("date").isNotNull()).join(horizon, "file_no", "left")
+    return dated.where(~is_late()).select(*bars.columns)
+
+
 def late_rows(bars: DataFrame, files: DataFrame) -> DataFrame:
     """The dated bars that the per-file gold stream drops, repeats kept."""
-    cols = bars.columns
-    return _attach_horizon(bars.where(F.col("date").isNotNull()), files).where(is_late()).select(*cols)
+    dated = bars.where(F.col("date").isNotNull())
+    return dated.join(late_horizon(dated, files), "file_no", "left").where(is_late()).select(*bars.columns)
 
 
 def accepted_rows(bars: DataFrame, files: DataFrame) -> DataFrame:
     """The dated bars that the per-file gold stream aggregates."""
-    cols = bars.columns
-    return _attach_horizon(bars.where(F.col("date").isNotNull()), files).where(~is_late()).select(*cols)
+    return drop_late(bars, late_horizon(bars, files))

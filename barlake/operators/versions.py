@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.schemas import GOLD_COLUMNS, INSERT_TYPES, REMOVE_TYPES
+from barlake.schemas import CHANGE_META, GOLD_COLUMNS, INSERT_TYPES, REMOVE_TYPES
 
 
 class UnknownVersionError(ValueError):
@@ -98,3 +98,42 @@ def diff(changes: DataFrame, older: int, newer: int) -> DataFrame:
         F.abs("_delta").alias("_copies"),
     )
     return expand(tagged)
+
+
+def undoing_changes(changes: DataFrame, version: int) -> DataFrame:
+    """Change rows that turn the newest table into the one at ``version`` plus all rows appended since.
+
+    Each row's copies now, at ``version`` and appended since are counted side
+    by side, so only rows whose copies differ are written.
+    """
+    later = F.col("version") > F.lit(version)
+    appended = later & (F.col("operation") == "APPEND") & (F.col("change_type") == "insert")
+    at_version = F.when(later, F.lit(0)).otherwise(_sign())
+    counted = changes.groupBy(*GOLD_COLUMNS).agg(
+        F.sum(_sign()).alias("_now"),
+        (F.greatest(F.sum(at_version), F.lit(0)) + F.count_if(appended)).alias("_wanted"),
+    )
+    missing = F.col("_wanted") - F.col("_now")
+    # A row removed more often than inserted is absent, as is one with no copies.
+    tagged = counted.where((missing != 0) & ((F.col("_wanted") > 0) | (F.col("_now") > 0))).select(
+        *GOLD_COLUMNS,
+        F.when(missing > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
+        F.abs(missing).alias("_copies"),
+    )
+    return expand(tagged)
+
+
+def compacted(changes: DataFrame, version: int) -> DataFrame:
+    """The change log with everything up to ``version`` folded into that version's rows.
+
+    The folded rows are inserts of ``version`` with the operation and time of
+    the newest version up to it that changed rows. Later rows stay as they are.
+    """
+    meta = [f.name for f in CHANGE_META]
+    older = changes.where(F.col("version") <= F.lit(version))
+    newest = older.groupBy("version", "operation").agg(F.max("committed_at").alias("committed_at"))
+    commit = newest.orderBy(F.desc("version"), F.desc("committed_at")).first()  # none if there is nothing to fold
+    known = {"version": version, "change_type": "insert"} | (commit.asDict() | {"version": version} if commit else {})
+    types = {f.name: f.dataType for f in CHANGE_META}
+    base = snapshot(older).select(*[F.lit(known.get(c)).cast(types[c]).alias(c) for c in meta], *GOLD_COLUMNS)
+    return base.unionByName(changes.where(F.col("version") > F.lit(version)).select(*meta, *GOLD_COLUMNS))

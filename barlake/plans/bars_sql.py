@@ -86,3 +86,18 @@ SELECT upload_no, NULLIF(name, '') AS name, NULLIF("timestamp", '') AS "timestam
        NULLIF(delta_total_percents, '') AS delta_total_percents
 FROM bar_corrections
 """
+
+# Every ticker-day with late rows: its gold row as streamed and over all of its bars.
+LATE_DAYS = f"""
+SELECT n.name, n."timestamp", l.late_rows, s."timestamp" IS NULL AS inserted,
+       s.max_range AS old_max_range, s.volume_sum AS old_volume_sum, s.delta_total_percents AS old_delta_total_percents,
+       n.max_range, n.volume_sum, n.delta_total_percents
+FROM (SELECT name, CAST(date AS TIMESTAMP) AS "timestamp", count(*) AS late_rows FROM ({LATE_ROWS}) GROUP BY name, date) l
+JOIN ({GOLD_DAILY}) n ON n.name IS NOT DISTINCT FROM l.name AND n."timestamp" = l."timestamp"
+LEFT JOIN ({STREAMED_GOLD}) s ON s.name IS NOT DISTINCT FROM l.name AND s."timestamp" = l."timestamp"
+"""
+
+SILVER_WITH_LANDING_TIME = f"""
+SELECT s.*, CASE WHEN f.landed_at >= TIMESTAMP '2018-01-01' THEN f.landed_at END AS landed_at
+FROM ({SILVER}) s JOIN feed_files f USING (file_no)
+"""

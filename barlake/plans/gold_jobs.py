@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import mutate, query, trend, versions
+from barlake.operators import backfill, mutate, query, trend, versions
 from barlake.operators.quality import validate_uploads
 from barlake.schemas import GOLD_COLUMNS
 from barlake.session import workspace
@@ -191,6 +191,54 @@ def corrections_validation(spark: SparkSession, tables_dir: str, quarantine_path
     return report
 
 
+def merge_late_bars(table: ChangeTable, silver: DataFrame, late: DataFrame, report_path: str) -> DataFrame:
+    """Recompute the ticker-days of ``late`` over all of ``silver`` and merge them into ``table`` as one MERGE version.
+
+    Returns one row for each ticker-day, with its old and new metrics, kept in
+    ``report_path``. A second run changes nothing and adds no version.
+    """
+    backfill.recomputed_days(table.current(), silver, late).write.parquet(report_path)
+    days = table.spark.read.parquet(report_path)
+    table.commit(backfill.replacing_changes(days), "MERGE")
+    return days
+
+
+def undo_gold_edits(spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION) -> DataFrame:
+    """Undo the deletes and merges since version ``v``, as one RESTORE version; rows appended since stay."""
+    table = gold_table(spark, tables_dir)
+    version = versions.check_version(v, table.latest_version())
+    table.commit(versions.undoing_changes(table.changes(), version), "RESTORE")
+    return table.current()
+
+
+def compact_change_log(
+    spark: SparkSession, tables_dir: str, v: int = PROJECT_VERSION, path: str | None = None
+) -> DataFrame:
+    """Write a new change log, at ``path``, in which version ``v`` holds all that gold had then.
+
+    Versions before ``v`` can no longer be read from it; the old log stays.
+    """
+    table = gold_table(spark, tables_dir)
+    version = versions.check_version(v, table.latest_version())
+    target = path or workspace(spark, "compacted")
+    changes = read_table(spark, tables_dir, "gold_changes")
+    versions.compacted(changes, version).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def trend_revisions(spark: SparkSession, tables_dir: str, lines_path: str | None = None) -> DataFrame:
+    """The new trend line of every ticker that a version touched, for every version.
+
+    The newest line of each ticker, with the sums that later versions add to,
+    is kept as a table in ``lines_path``.
+    """
+    target = lines_path or workspace(spark, "trend_lines")
+    trend.revised_sums(read_table(spark, tables_dir, "gold_changes")).write.parquet(f"{target}_revisions")
+    revisions = spark.read.parquet(f"{target}_revisions")
+    trend.newest_sums(revisions).write.parquet(target)
+    return trend.lines(revisions)
+
+
 def _fingerprint(rows: DataFrame) -> tuple:
     """Row count and order-free hash sum of a snapshot."""
     return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*GOLD_COLUMNS).cast("decimal(38,0)"))).first())

@@ -180,3 +180,31 @@ APPENDED_ROWS = """
 SELECT version, name, "timestamp", max_range, volume_sum, delta_total_percents
 FROM gold_changes WHERE operation = 'APPEND' AND change_type = 'insert'
 """
+
+GOLD_WITH_EDITS_SINCE_73_UNDONE = f"""
+SELECT * FROM ({GOLD_AT_VERSION_73}) UNION ALL
+SELECT name, "timestamp", max_range, volume_sum, delta_total_percents FROM gold_changes
+WHERE version > 73 AND operation = 'APPEND' AND change_type = 'insert'
+"""
+
+LOG_FROM_VERSION_73 = f"""
+SELECT 73 AS version, c.committed_at, c.operation, 'insert' AS change_type, g.*
+FROM ({GOLD_AT_VERSION_73}) g, (SELECT committed_at, operation FROM gold_changes WHERE version <= 73
+                                ORDER BY version DESC, committed_at DESC LIMIT 1) c
+UNION ALL
+SELECT version, committed_at, operation, change_type, name, "timestamp", max_range, volume_sum, delta_total_percents
+FROM gold_changes WHERE version > 73
+"""
+
+# The fit of every ticker at each version that touched it, over the signed change rows up to there.
+TREND_REVISIONS = """
+WITH c AS (SELECT version AS at, name, epoch("timestamp") / 86400.0 - 15000 AS x, delta_total_percents AS y,
+                  CASE WHEN change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END AS s
+           FROM gold_changes WHERE "timestamp" IS NOT NULL AND NOT isnan(delta_total_percents)),
+sums AS (SELECT t.version, t.name, coalesce(sum(s), 0) AS n, sum(s * x) AS sx, sum(s * y) AS sy,
+                sum(s * x * y) AS sxy, sum(s * x * x) AS sxx
+         FROM (SELECT DISTINCT version, name FROM gold_changes WHERE name IS NOT NULL) t
+         LEFT JOIN c ON c.name = t.name AND c.at <= t.version GROUP BY t.version, t.name),
+fit AS (SELECT *, CASE WHEN n * sxx - sx * sx > 1e-6 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) END AS slope FROM sums)
+SELECT version, name, CAST(n AS BIGINT) AS n, slope, sy / n - slope * (sx / n + 15000) AS intercept FROM fit
+"""

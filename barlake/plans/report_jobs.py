@@ -12,6 +12,24 @@ from barlake.schemas import INSERT_TYPES, NUMERIC_COLUMNS, REMOVE_TYPES
 from barlake.sources.tables import read_table
 
 
+# Letters that look like Latin ones, and the Latin letters they are read as.
+LOOK_ALIKES = ("АВЕКМНОРСТУХЅІЈ" + "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEKMHOPCTYXSIJ" + "ABEZHIKMNOPTYX")
+UNSEEN = r"[\p{IsWhite_Space}\u200B-\u200D\u2060\uFEFF]"
+
+
+def folded_ticker(name: Column) -> Column:
+    """A ticker without spaces and unseen characters, in upper case, with look-alike letters read as Latin."""
+    return F.translate(F.upper(F.regexp_replace(name, UNSEEN, "")), *LOOK_ALIKES)
+
+
+def ticker_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers that bronze holds under several spellings, and the bars of each spelling."""
+    spellings = bronze(spark, tables_dir).where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("bars"))
+    spellings = spellings.select(folded_ticker(F.col("name")).alias("ticker"), F.col("name").alias("spelling"), "bars")
+    several = spellings.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return spellings.join(several, "ticker", "left_semi")
+
+
 def _count(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 

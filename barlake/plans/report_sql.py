@@ -45,3 +45,11 @@ SELECT *, (SELECT count(*) FROM gold_changes c WHERE CAST(c.committed_at AS DATE
        (SELECT sum(rows_inserted - rows_removed) FROM per_day p WHERE p.date <= per_day.date) AS table_rows
 FROM per_day
 """
+
+TICKER_SPELLINGS = r"""
+WITH s AS (SELECT name AS spelling, count(*) AS bars,
+                  translate(upper(regexp_replace(name, '[\t-\r\x{85}\p{Z}\x{200B}-\x{200D}\x{2060}\x{FEFF}]', '', 'g')),
+                            'АВЕКМНОРСТУХЅІЈΑΒΕΖΗΙΚΜΝΟΡΤΥΧ', 'ABEKMHOPCTYXSIJABEZHIKMNOPTYX') AS ticker
+           FROM daily_bars WHERE name IS NOT NULL GROUP BY name)
+SELECT ticker, spelling, bars FROM s WHERE ticker IN (SELECT ticker FROM s GROUP BY ticker HAVING count(*) > 1)
+"""

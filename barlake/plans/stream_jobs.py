@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import export
+from barlake.operators import export, lateness
 from barlake.operators.metrics import daily_metrics
 from barlake.operators.repair import repair
 from barlake.schemas import BRONZE_SCHEMA, FEED_TEXT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
+from barlake.session import workspace
 from barlake.sources.changes import ChangeTable
 from barlake.sources.feed import CSV_READ_OPTIONS, read_bars, typed_bars
 from barlake.streaming import layers, tail
@@ -51,6 +52,20 @@ def repair_stream(spark: SparkSession, bronze_dir: str, root: str, restart: bool
     return _read(spark, f"{root}/silver", SILVER_SCHEMA)
 
 
+def carry_bars(spark: SparkSession, landing_dir: str, root: str, added: list[T.StructField] | None = None) -> DataFrame:
+    """Take the typed bar files that have landed through bronze and silver, with the columns they have gained.
+
+    ``added`` names columns beyond the fixed ones. A later run may add more on
+    the same tables and checkpoints: rows already written stay as they are and
+    read the new columns as NULL. Returns all of silver.
+    """
+    extra = list(added or [])
+    bronze_schema = T.StructType(BRONZE_SCHEMA.fields + extra)
+    layers.start_typed_bronze(spark, landing_dir, f"{root}/bronze", _ck(root, "bronze"), bronze_schema)
+    layers.start_silver(spark, f"{root}/bronze", f"{root}/silver", _ck(root, "silver"), schema=bronze_schema)
+    return _read(spark, f"{root}/silver", T.StructType(SILVER_SCHEMA.fields + extra))
+
+
 # ---- gold -----------------------------------------------------------------
 
 
@@ -83,6 +98,25 @@ def gold_daily_stream(spark: SparkSession, bronze_dir: str, root: str) -> DataFr
     return appended(run_gold(spark, bronze_dir, root)).select(*GOLD_COLUMNS)
 
 
+def drain_backlog(
+    spark: SparkSession, bronze_dir: str, feed_files: DataFrame, root: str, files_per_batch: int = 1
+) -> ChangeTable:
+    """The gold of a file-by-file run, from bronze files that each hold many feed files.
+
+    Which rows are late depends only on the newest dates of earlier feed files
+    (``feed_files`` lists them all), so that is worked out first, and the
+    stream drops late rows before it aggregates. Spark's own watermark never
+    drops another: a batch holds one feed file at least, so it closes a day no
+    sooner than the rule does. A restart goes on from the checkpoint.
+    """
+    horizon = f"{workspace(spark, 'horizon')}/by_file"
+    lateness.late_horizon(_read(spark, bronze_dir, BRONZE_SCHEMA), feed_files).write.parquet(horizon)
+    source = layers.silver_from_bronze_files(spark, bronze_dir, files_per_batch)
+    table = ChangeTable(spark, f"{root}/gold")
+    layers.start_gold(spark, lateness.drop_late(source, spark.read.parquet(horizon)), table, _ck(root, "gold"))
+    return table
+
+
 def gold_single_batch(spark: SparkSession, bronze_dir: str, root: str) -> DataFrame:
     """The gold stream over all bronze in one batch, then a restart that adds nothing."""
     run_gold(spark, bronze_dir, root, files_per_batch=None)
