@@ -9,7 +9,7 @@ checkpoints picks up only new files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from barlake.operators.metrics import daily_metrics
 from barlake.operators.repair import repair
 from barlake.schemas import BRONZE_SCHEMA, FEED_TEXT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
 from barlake.session import workspace
+from barlake.sources import storage
 from barlake.sources.changes import ChangeTable
 from barlake.sources.feed import CSV_READ_OPTIONS, read_bars, typed_bars
 from barlake.streaming import layers, tail
@@ -203,3 +204,85 @@ def backfill_replay(spark: SparkSession, bars: DataFrame, root: str) -> DataFram
     table = ChangeTable(spark, f"{root}/gold")
     layers.start_gold(spark, source, table, _ck(root, "gold"))
     return appended(table).select(*GOLD_COLUMNS)
+
+
+# ---- streams that run side by side or on a schedule --------------------------
+
+
+def run_live(spark: SparkSession, feed_dir: str, root: str, arrivals: Iterable[object], echo: bool = True) -> ChangeTable:
+    """Run the bronze, silver and gold streams at once while the feed arrives, and until all of it has passed.
+
+    Each step of ``arrivals`` puts more files into ``feed_dir``. If a stream
+    or the feed fails, all streams stop and the failure is raised.
+    """
+    table = ChangeTable(spark, f"{root}/gold")
+    for folder in (feed_dir, f"{root}/bronze", f"{root}/silver"):
+        storage.make_dir(spark, folder)
+    live = {"available_now": False, "wait": False}
+    streams = []
+    try:
+        streams.append(layers.start_bronze(spark, feed_dir, f"{root}/bronze", _ck(root, "bronze"), **live))
+        streams.append(layers.start_silver(spark, f"{root}/bronze", f"{root}/silver", _ck(root, "silver"), **live))
+        silver = layers.read_stream(spark, f"{root}/silver", SILVER_SCHEMA)
+        streams.append(layers.start_gold(spark, silver, table, _ck(root, "gold"), echo=echo, **live))
+        for _ in arrivals:
+            for stream in streams:
+                if stream.exception() is not None:
+                    raise stream.exception()
+        for stream in streams:  # each has then seen all that the one before it wrote
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    return table
+
+
+def live_feed_run(spark: SparkSession, lines: DataFrame, root: str, files: int = 8, echo: bool = True) -> DataFrame:
+    """Send raw feed lines (``text``) anew, in date order, while all streams run; returns gold of the closed days."""
+    staged = export.write_lines_by_date(spark, lines, f"{root}/staged", files)
+
+    def send():
+        for n, path in enumerate(staged):
+            yield storage.rename(spark, path, f"{root}/feed/bars_{n:06d}.csv")
+
+    return appended(run_live(spark, f"{root}/feed", root, send(), echo)).select(*GOLD_COLUMNS)
+
+
+RUN_SCHEMA = "run long, silver_rows long, undated_rows long, late_rows long, gold_rows long, newest_date date"
+
+
+def scheduled_run(spark: SparkSession, feed_dir: str, root: str, run: int, first_file: int, last_file: int) -> DataFrame:
+    """One run of the three streams over the feed files that have landed since the last, and its row in the log.
+
+    The run's files are numbered ``first_file`` to ``last_file``. A bar is
+    late if an earlier run closed its day, as every run closes all days before
+    the newest it has seen. ``root/log`` has a row for each run, and
+    ``root/progress`` Spark's reports on each batch. Returns the log.
+    """
+    table = ChangeTable(spark, f"{root}/gold")
+    version = table.latest_version()
+    stages = {
+        "bronze": layers.start_bronze(spark, feed_dir, f"{root}/bronze", _ck(root, "bronze")),
+        "silver": layers.start_silver(spark, f"{root}/bronze", f"{root}/silver", _ck(root, "silver")),
+    }
+    silver_stream = layers.read_stream(spark, f"{root}/silver", SILVER_SCHEMA)
+    stages["gold"] = layers.start_gold(spark, silver_stream, table, _ck(root, "gold"))
+    reports = [(run, *row) for stage, query in stages.items() for row in layers.progress_rows(stage, query)]
+    spark.createDataFrame(reports, f"run long, {layers.PROGRESS_SCHEMA}").coalesce(1).write.mode("append").parquet(f"{root}/progress")
+
+    log = f"{root}/log"
+    newest = None
+    if storage.exists(spark, log):
+        newest = spark.read.schema(RUN_SCHEMA).parquet(log).where(F.col("run") < run).agg(F.max("newest_date")).first()[0]
+    date, closed = F.col("date"), F.lit(newest).cast("date")
+    added = _read(spark, f"{root}/silver", SILVER_SCHEMA).where(F.col("file_no").between(first_file, last_file))
+    counts = added.agg(
+        F.lit(run).cast("long").alias("run"),
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(date.isNull()).alias("undated_rows"),
+        F.count_if(F.coalesce(date < closed, F.lit(False))).alias("late_rows"),
+        F.lit(table.own_changes().where(F.col("version") > version).count()).cast("long").alias("gold_rows"),
+        F.greatest(F.max("date"), closed).alias("newest_date"),
+    )
+    counts.write.mode("append").parquet(log)
+    return spark.read.schema(RUN_SCHEMA).parquet(log)

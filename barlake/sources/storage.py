@@ -71,6 +71,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.rename(s, d)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs_and_path(spark, path)
