@@ -127,50 +127,6 @@ def document_sets(docs: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def shared_keys(sets: DataFrame) -> np.ndarray:
-    """A fixed table of bits, set for every key that two different sets of like size hold; others may share a bit."""
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("keys")
-            n_keys = np.diff(keys.offsets.to_numpy())
-            # A fourth of a size band to a level, so sets that may link are four levels apart at most.
-            level = np.minimum(255, 4 * np.log(batch.column("n_shingles").to_numpy()) / math.log(4 / 3))
-            columns = {
-                "keys": keys.flatten().to_numpy(),
-                "owners": np.repeat(batch.column("set_id").to_numpy().astype(np.int32), n_keys),
-                "levels": np.repeat(level.astype(np.uint8), n_keys),
-            }
-            part = columns["keys"] % parts
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
-            blocks = {
-                name: pa.array([c[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-                for name, c in columns.items()
-            }
-            yield _table(part=np.arange(parts, dtype=np.int32), **blocks)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {"keys": [np.empty(0, np.int64)], "owners": [np.empty(0, np.int32)], "levels": [np.empty(0, np.uint8)]}
-        for batch in batches:
-            for name, blocks in found.items():
-                blocks += [np.frombuffer(b.as_py(), blocks[0].dtype) for b in batch.column(name)]
-        key, owner, level = (np.concatenate(blocks) for blocks in found.values())
-        order = np.lexsort((level, key))
-        key, owner, level = key[order], owner[order], level[order].astype(np.int16)
-        differ = (key[1:] == key[:-1]) & (owner[1:] != owner[:-1]) & (np.diff(level) <= 5)
-        yield _table(slot=np.unique(key[1:][differ] & ((1 << FILTER_BITS) - 1)))
-
-    slots = (
-        sets.select("set_id", "n_shingles", "keys")
-        .mapInArrow(deal, "part int, keys binary, owners binary, levels binary")
-        .repartition(parts, "part")
-        .mapInArrow(match, "slot long")
-    )
-    return bit_table(slots)
-
-
 def bit_table(slots: DataFrame) -> np.ndarray:
     """A table of ``2**FILTER_BITS`` bits, set at the given slots; its size does not depend on the data."""
     bits = slots.groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("bucket")).agg(
@@ -184,18 +140,41 @@ def bit_table(slots: DataFrame) -> np.ndarray:
 
 
 def key_members(sets: DataFrame, path: str) -> DataFrame:
-    """Write and return ``key, set_id`` for the keys that different sets share."""
-    shared = sets.sparkSession.sparkContext.broadcast(shared_keys(sets))
+    """Write and return ``key, set_id`` for the keys that different sets of like size share.
+
+    Keys are dealt out and sorted by Spark, so a task only compares neighbours
+    in a stream. Copies in one task are dealt once.
+    """
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.int64)
         for batch in batches:
+            ids, first = np.unique(batch.column("set_id").to_numpy(), return_index=True)
+            new = ~np.isin(ids, seen)
+            seen = np.concatenate([seen, ids[new]])
+            batch = batch.take(pa.array(first[new]))
             keys = batch.column("keys")
-            owners = np.repeat(batch.column("set_id").to_numpy(), np.diff(keys.offsets.to_numpy()))
-            values = keys.flatten().to_numpy()
-            yield _table(key=values[hit := bit_at(shared.value, values)], set_id=owners[hit])
+            n_keys = np.diff(keys.offsets.to_numpy())
+            # A fourth of a size band to a level, so sets that may link are four levels apart at most.
+            level = np.minimum(255, 4 * np.log(batch.column("n_shingles").to_numpy()) / math.log(4 / 3))
+            yield _table(
+                key=keys.flatten().to_numpy(),
+                level=np.repeat(level.astype(np.int16), n_keys),
+                set_id=np.repeat(batch.column("set_id").to_numpy(), n_keys),
+            )
 
-    members = sets.select("set_id", "keys").mapInArrow(explode, "key long, set_id long").distinct()
-    members.write.parquet(path)
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = {"key": np.empty(0, np.int64), "level": np.empty(0, np.int16), "set_id": np.empty(0, np.int64)}
+        for batch in batches:
+            rows = {c: np.concatenate([last[c], batch.column(c).to_numpy()]) for c in last}
+            near = (np.diff(rows["key"]) == 0) & (np.diff(rows["set_id"]) != 0) & (np.diff(rows["level"]) <= 5)
+            hit = np.append(near, False) | np.append(False, near)
+            yield _table(key=rows["key"][hit], set_id=rows["set_id"][hit])
+            last = {c: rows[c][-1:] for c in last}
+
+    dealt = sets.select("set_id", "n_shingles", "keys").mapInArrow(deal, "key long, level short, set_id long")
+    in_order = dealt.repartition("key").sortWithinPartitions("key", "level", "set_id")
+    in_order.mapInArrow(match, "key long, set_id long").distinct().write.parquet(path)
     return sets.sparkSession.read.parquet(path)
 
 
