@@ -28,7 +28,7 @@ from barlake.sources.tables import read_table
 SHINGLE_WORDS = 5
 ORDER_BITS = 20
 FILTER_BITS = 26
-SKETCH_WORDS = 8
+LEAST_WORDS, SKETCH_WORDS = 8, 64
 _DIGEST = np.uint64(0x5DEECE66D1234567)
 SET_SCHEMA = "doc_id long, set_id long, n_shingles int, sketch array<long>, bits array<long>, keys array<long>"
 
@@ -89,14 +89,14 @@ def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
     """Bits flipped once by every shingle that hashes to them; at least one bit for each shingle."""
-    size = max(SKETCH_WORDS * 64, 1 << max(0, len(shingles) - 1).bit_length())
+    size = max(LEAST_WORDS * 64, 1 << max(0, len(shingles) - 1).bit_length())
     flips = np.bincount((shingles >> np.uint64(24)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((flips & 1).astype(bool)).view(np.uint64)
 
 
 def sketch(bits: np.ndarray) -> np.ndarray:
-    """A bitmap folded to the smallest size: halves laid on each other flip what both have flipped."""
-    return np.bitwise_xor.reduce(bits.reshape(-1, SKETCH_WORDS), axis=0)
+    """A bitmap, if large folded to 4096 bits: parts laid on each other flip what all have flipped."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, min(len(bits), SKETCH_WORDS)), axis=0)
 
 
 def set_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -187,15 +187,14 @@ def bit_at(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def may_link(a: str, b: str, bits: str) -> Column:
     """Whether the sizes and bitmaps of two sets allow a link: each differing bit is a shingle that one of them lacks."""
     x, y = F.col(f"{a}.{bits}"), F.col(f"{b}.{bits}")
-    if bits != "sketch":  # sizes that may link differ by a factor of two at most
-        half = F.least(F.size(x), F.size(y))
-        x, y = (
-            F.when(
-                F.size(z) > half,
-                F.zip_with(F.slice(z, F.lit(1), half), F.slice(z, half + 1, half), lambda p, q: p.bitwiseXOR(q)),
-            ).otherwise(z)
-            for z in (x, y)
-        )
+    half = F.least(F.size(x), F.size(y))  # sizes that may link differ by a factor of two at most
+    x, y = (
+        F.when(
+            F.size(z) > half,
+            F.zip_with(F.slice(z, F.lit(1), half), F.slice(z, half + 1, half), lambda p, q: p.bitwiseXOR(q)),
+        ).otherwise(z)
+        for z in (x, y)
+    )
     differ = F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (4 * n >= 3 * m) & (4 * m >= 3 * n) & (7 * differ <= n + m)
@@ -237,9 +236,10 @@ def exact_links(pairs: DataFrame, one: DataFrame, docs: DataFrame, path: str) ->
 def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     """``a, b``: links that connect all sets which links of the full join connect.
 
-    First every set is compared with the first holder of each key it has, which
-    joins groups of near copies without comparing all their pairs. Then the
-    sets of each tile that are still in different groups are all compared.
+    First every set is compared with one other, the first holder of most of
+    its keys, which joins groups of near copies without comparing all their
+    pairs. Then the sets of each tile that are still in different groups are
+    all compared.
     """
     spark = docs.sparkSession
     members = key_members(sets, f"{work_dir}/members")
@@ -248,7 +248,8 @@ def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     one.select("set_id", F.col("s.doc_id").alias("holder"), "s.n_shingles", "s.sketch", "s.bits").write.parquet(f"{work_dir}/one")
     one = spark.read.parquet(f"{work_dir}/one")
     firsts = members.groupBy("key").agg(F.min("set_id").alias("b"))
-    near = members.join(firsts, "key").where(F.col("set_id") != F.col("b")).select(F.col("set_id").alias("a"), "b").distinct()
+    held = members.join(firsts, "key").where(F.col("set_id") != F.col("b")).groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    near = held.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = exact_links(near, one, docs, f"{work_dir}/firsts")
 
     groups = components(links, f"{work_dir}/groups")
