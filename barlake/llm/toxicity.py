@@ -62,9 +62,9 @@ class Model:
 def fit_rows(
     features: list[np.ndarray], toxic: np.ndarray, steps: int = 60, least_rows: int = 5, toxic_weight: float = 6.0
 ) -> Model:
-    """Fit on a bounded set of rows; with labels of one kind only, every text scores that kind's smoothed share."""
+    """Fit on a bounded set of rows; with labels of one kind only, every text scores that kind's smoothed share, without labels 0.25."""
     table = 1 << TABLE_BITS
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1.0)
+    share = (toxic.sum() + 0.5) / (len(toxic) + 2.0)  # nothing learnt, nothing rejected
     rows = [i for i, f in enumerate(features) if len(f)]
     y = toxic[rows].astype(np.float32)
     if not 0 < y.sum() < len(y):

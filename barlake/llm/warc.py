@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.session import workspace
+from barlake.sources import storage
 from barlake.sources.tables import read_table
 
 SPLIT_BYTES = 8 << 20
@@ -77,10 +78,12 @@ def write_archives(records: DataFrame, folder: str) -> None:
 
     A task writes under a name of its own and renames the file when it is
     whole, so a task that runs again replaces its file. An empty partition
-    leaves no file. ``record_id`` must be a URI; a null payload is empty.
+    leaves no file, and an empty table an empty folder. ``record_id`` must be
+    a URI; a null payload is empty.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = qualified(records.sparkSession, folder)
+    storage.make_dir(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(folder)

@@ -127,8 +127,11 @@ def test_toxicity_without_usable_labels(spark):
     docs = spark.createDataFrame([(1, None), (None, "a"), (2, "")], DOCS)
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
-    assert [model.score(t) for t in (None, "", "any text")] == [0.5] * 3
-    assert toxicity.fit(docs.limit(0), labels.limit(0)).score("x") == 0.5
+    assert [round(model.score(t), 6) for t in (None, "", "any text")] == [0.25] * 3
+    assert toxicity.fit(docs.limit(0), labels.limit(0)).score("x") < 0.5
+    assert toxicity.drop_toxic(docs, model).count() == 3
+    only_toxic = spark.createDataFrame([(2, 1)], "doc_id long, toxic int")
+    assert toxicity.fit(docs, only_toxic).score("x") >= 0.5
 
 
 # ---- web archives
