@@ -6,7 +6,8 @@ documents that meet there can link. They are compared in tiles, one for each
 shared shingle and band of set sizes. Each set also has a bitmap in which
 every shingle flips one hashed bit: the bits in which two bitmaps differ
 bound the overlap from above, and only pairs within the bound have their
-sorted shingle arrays intersected.
+sorted shingle arrays intersected. Two sets may meet in many tiles, but are
+compared only where they meet first.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import components
@@ -29,8 +30,10 @@ SHINGLE_WORDS = 5
 ORDER_BITS = 20
 FILTER_BITS = 26
 LEAST_WORDS, SKETCH_WORDS = 8, 64
+# How many of its earlier tiles a set remembers, so that a pair isn't compared again.
+EARLIER_TILES = 8
 _DIGEST = np.uint64(0x5DEECE66D1234567)
-SET_SCHEMA = "doc_id long, set_id long, n_shingles int, sketch array<long>, bits array<long>, keys array<long>"
+SET_SCHEMA = "doc_id long, set_id long, n_shingles int, sketch array<long>, bits array<long>, keys array<long>, last_small long"
 
 
 def _table(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -49,7 +52,7 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each of ``2**ORDER_BITS`` hash slots are, on a scale of 16 bits.
+    """How common the shingles of each of ``2**ORDER_BITS`` hash slots are, on a scale of 15 bits.
 
     All documents count. The table of counts has one size for any input.
     """
@@ -76,20 +79,27 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(size)
     for row in rows:
         counts.reshape(parts, -1)[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return (np.log1p(counts) * (65535 / max(1.0, np.log1p(counts.max())))).astype(np.uint16)
+    return (np.log1p(counts) * (32767 / max(1.0, np.log1p(counts.max())))).astype(np.uint16)
 
 
-def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The first shingles in the global order: one more than may be missing from a linked set."""
+def prefix_keys(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles in the global order: one more than may be missing from a linked set.
+
+    A linked set that is no smaller shares more. The second value is the last
+    key needed to meet those.
+    """
+    if not len(shingles):
+        return shingles, 0
     slots = (shingles & np.uint64((1 << ORDER_BITS) - 1)).astype(np.int64)
     order = levels[slots].astype(np.uint64) << np.uint64(48) | mix(shingles) >> np.uint64(16)
-    n = len(order) - -(-3 * len(order) // 4) + 1
-    return order if n >= len(order) else np.partition(order, n)[:n]
+    missing = len(order) // 4
+    keys = np.sort(order if missing + 1 >= len(order) else np.partition(order, missing)[: missing + 1])
+    return keys, int(keys[len(order) // 7])
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits flipped once by every shingle that hashes to them; at least one bit for each shingle."""
-    size = max(LEAST_WORDS * 64, 1 << max(0, len(shingles) - 1).bit_length())
+    """Bits flipped once by every shingle that hashes to them; at least two bits for each shingle."""
+    size = max(LEAST_WORDS * 64, 2 << max(0, len(shingles) - 1).bit_length())
     flips = np.bincount((shingles >> np.uint64(24)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((flips & 1).astype(bool)).view(np.uint64)
 
@@ -114,13 +124,15 @@ def document_sets(docs: DataFrame, path: str) -> DataFrame:
         for batch in _slices(batches):
             sets = [shingle_set(t.as_py(), SHINGLE_WORDS) for t in batch.column("text")]
             bitmaps = [bitmap(x) for x in sets]
+            keys = [prefix_keys(s, levels.value) for s in sets]
             yield _table(
                 doc_id=batch.column("doc_id"),
                 set_id=set_ids(sets),
                 n_shingles=np.array([len(s) for s in sets], np.int32),
                 sketch=_lists([sketch(x) for x in bitmaps]),
                 bits=_lists(bitmaps),
-                keys=_lists([prefix_keys(s, levels.value) if len(s) else s for s in sets]),
+                keys=_lists([k for k, _ in keys]),
+                last_small=np.array([last for _, last in keys], np.int64),
             )
 
     rows.mapInArrow(describe, SET_SCHEMA).write.parquet(path)
@@ -236,34 +248,43 @@ def exact_links(pairs: DataFrame, one: DataFrame, docs: DataFrame, path: str) ->
 def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     """``a, b``: links that connect all sets which links of the full join connect.
 
-    First every set is compared with the first holder of each key it has, which
-    joins groups of near copies without comparing all their pairs. Then the
-    sets of each tile that are still in different groups are all compared.
+    First every set is compared with one holder of each key it has: the one
+    whose shingles most sets share, which is most likely the text that the
+    others were copied from. This joins groups of near copies without
+    comparing all their pairs. Then the sets of each tile that are still in
+    different groups are all compared.
     """
     spark = docs.sparkSession
     members = key_members(sets, f"{work_dir}/members")
-    holder = F.min(F.struct("doc_id", "n_shingles", "sketch", "bits")).alias("s")
-    one = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(holder)
-    one.select("set_id", F.col("s.doc_id").alias("holder"), "s.n_shingles", "s.sketch", "s.bits").write.parquet(f"{work_dir}/one")
+    holders = members.groupBy("key").agg(F.round(16 * F.log2(F.count(F.lit(1)))).cast("long").alias("weight"))
+    shared = members.join(holders, "key").groupBy("set_id").agg(F.sum("weight").alias("weight"))
+    holder = F.min(F.struct("doc_id", "n_shingles", "sketch", "bits", "last_small")).alias("s")
+    one = sets.join(shared.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(holder).join(shared, "set_id")
+    one.select("set_id", F.col("s.doc_id").alias("holder"), "s.*", (F.col("weight") / F.col("s.n_shingles")).alias("centre")).drop(
+        "doc_id"
+    ).write.parquet(f"{work_dir}/one")
     one = spark.read.parquet(f"{work_dir}/one")
-    firsts = members.groupBy("key").agg(F.min("set_id").alias("b"))
-    near = members.join(firsts, "key").where(F.col("set_id") != F.col("b")).select(F.col("set_id").alias("a"), "b").distinct()
-    links = exact_links(near, one, docs, f"{work_dir}/firsts")
+    centres = members.join(one.select("set_id", "centre"), "set_id").groupBy("key").agg(F.max(F.struct("centre", "set_id")).alias("top"))
+    near = members.join(centres, "key").select(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).where("a != b").distinct()
+    links = exact_links(near, one, docs, f"{work_dir}/centres")
 
     groups = components(links, f"{work_dir}/groups")
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    before = Window.partitionBy("set_id").orderBy("key").rowsBetween(-EARLIER_TILES, -1)
+    placed = placed.join(mixed.select("key"), "key").withColumn("earlier", F.collect_list("key").over(before))
     band = F.floor(F.log("n_shingles") / math.log(4 / 3)).cast("int")
-    sized = one.select("set_id", "n_shingles", "sketch", band.alias("band"))
-    placed = placed.join(mixed.select("key"), "key").join(sized, "set_id")
-    entry = F.struct("set_id", "component", "n_shingles", "sketch", "band")
+    placed = placed.join(one.select("set_id", "n_shingles", "sketch", "last_small", band.alias("band")), "set_id")
+    entry = F.struct("set_id", "component", "n_shingles", "earlier", "sketch")
     # Linked sets are in the same band or in adjoining ones; the smaller set also enters the next tile.
     larger = placed.select("key", F.col("band").alias("tile"), entry.alias("a"))
-    smaller = placed.select("key", F.explode(F.array("band", F.col("band") + 1)).alias("tile"), entry.alias("b"))
-    once = (F.col("a.band") > F.col("b.band")) | (F.col("a.set_id") < F.col("b.set_id"))
+    smaller = placed.where(F.col("key") <= F.col("last_small"))
+    smaller = smaller.select("key", F.explode(F.array("band", F.col("band") + 1)).alias("tile"), entry.alias("b"))
+    in_order = F.struct("b.n_shingles", "b.set_id") < F.struct("a.n_shingles", "a.set_id")
     apart = F.col("a.component") != F.col("b.component")
-    met = larger.join(smaller, ["key", "tile"]).where(once & apart & may_link("a", "b", "sketch"))
+    first = ~F.arrays_overlap("a.earlier", "b.earlier")
+    met = larger.join(smaller, ["key", "tile"]).where(in_order & apart & first & may_link("a", "b", "sketch"))
     rest = met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     return links.union(exact_links(rest, one, docs, f"{work_dir}/tiles"))
 
