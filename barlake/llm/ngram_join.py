@@ -190,6 +190,21 @@ def key_members(sets: DataFrame, path: str) -> DataFrame:
     return sets.sparkSession.read.parquet(path)
 
 
+def distinct_tiles(members: DataFrame, path: str) -> DataFrame:
+    """``key, set_id, weight`` for the first of all keys that the very same sets share.
+
+    Long near copies share thousands of keys. ``weight`` tells how many keys
+    it stands for and how many sets share them.
+    """
+    n_sets = F.count(F.lit(1)).alias("n_sets")
+    digests = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"digest_{seed}") for seed in (1, 2)]
+    same = members.groupBy("key").agg(n_sets, *digests).groupBy("n_sets", "digest_1", "digest_2")
+    first = same.agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n_keys"))
+    weight = F.round(16 * F.col("n_keys") * F.log2("n_sets")).cast("long")
+    members.join(first.select("key", weight.alias("weight")), "key").write.parquet(path)
+    return members.sparkSession.read.parquet(path)
+
+
 def bit_at(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the keys' bits are set, in the layout of Spark's bitmap functions."""
     slots = keys & ((1 << FILTER_BITS) - 1)
@@ -255,9 +270,8 @@ def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     different groups are all compared.
     """
     spark = docs.sparkSession
-    members = key_members(sets, f"{work_dir}/members")
-    holders = members.groupBy("key").agg(F.round(16 * F.log2(F.count(F.lit(1)))).cast("long").alias("weight"))
-    shared = members.join(holders, "key").groupBy("set_id").agg(F.sum("weight").alias("weight"))
+    members = distinct_tiles(key_members(sets, f"{work_dir}/members"), f"{work_dir}/shared")
+    shared = members.groupBy("set_id").agg(F.sum("weight").alias("weight"))
     holder = F.min(F.struct("doc_id", "n_shingles", "sketch", "bits", "last_small")).alias("s")
     one = sets.join(shared.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(holder).join(shared, "set_id")
     one.select("set_id", F.col("s.doc_id").alias("holder"), "s.*", (F.col("weight") / F.col("s.n_shingles")).alias("centre")).drop(
