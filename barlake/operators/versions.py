@@ -11,7 +11,7 @@ key nor a second scan, and it keeps repeated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.schemas import CHANGE_META, GOLD_COLUMNS, INSERT_TYPES, REMOVE_TYPES
@@ -100,6 +100,27 @@ def diff(changes: DataFrame, older: int, newer: int) -> DataFrame:
     return expand(tagged)
 
 
+def lifetimes(changes: DataFrame) -> DataFrame:
+    """The versions over which each gold row held: ``copies``, ``from_version`` and ``until_version`` (exclusive).
+
+    There is one row for each unbroken run of versions with the same number of
+    copies; the last run of a row that is still there has no end. A version
+    that removes a row and inserts an equal one ends no run.
+    """
+    per_version = changes.groupBy(*GOLD_COLUMNS, "version").agg(F.sum(_sign()).alias("_change"))
+    in_order = Window.partitionBy(*GOLD_COLUMNS).orderBy("version")
+    counted = per_version.withColumn("copies", F.greatest(F.sum("_change").over(in_order), F.lit(0)))
+    changed = counted.withColumn("_before", F.lag("copies", 1, 0).over(in_order)).where("copies != _before")
+    ended = changed.withColumn("until_version", F.lead("version").over(in_order)).where("copies > 0")
+    return ended.select(*GOLD_COLUMNS, "copies", F.col("version").alias("from_version"), "until_version")
+
+
+def alive_at(rows: DataFrame, version: int) -> DataFrame:
+    """The table at ``version``, read from its ``lifetimes`` with a plain filter."""
+    ended = F.coalesce(F.col("until_version") <= F.lit(version), F.lit(False))
+    return expand(rows.where((F.col("from_version") <= F.lit(version)) & ~ended).select(*GOLD_COLUMNS, "copies"), "copies")
+
+
 def undoing_changes(changes: DataFrame, version: int) -> DataFrame:
     """Change rows that turn the newest table into the one at ``version`` plus all rows appended since.
 

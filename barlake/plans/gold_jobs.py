@@ -226,6 +226,13 @@ def compact_change_log(
     return spark.read.parquet(target)
 
 
+def gold_row_lifetimes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write a table, at ``path``, of the versions over which each gold row held, so that any past version is a filter."""
+    target = path or workspace(spark, "lifetimes")
+    versions.lifetimes(read_table(spark, tables_dir, "gold_changes")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def trend_revisions(spark: SparkSession, tables_dir: str, lines_path: str | None = None) -> DataFrame:
     """The new trend line of every ticker that a version touched, for every version.
 

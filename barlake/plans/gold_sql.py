@@ -208,3 +208,14 @@ sums AS (SELECT t.version, t.name, coalesce(sum(s), 0) AS n, sum(s * x) AS sx, s
 fit AS (SELECT *, CASE WHEN n * sxx - sx * sx > 1e-6 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) END AS slope FROM sums)
 SELECT version, name, CAST(n AS BIGINT) AS n, slope, sy / n - slope * (sx / n + 15000) AS intercept FROM fit
 """
+
+ROW_LIFETIMES = """
+WITH steps AS (SELECT name, "timestamp", max_range, volume_sum, delta_total_percents, version,
+                      sum(CASE WHEN change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END) AS step
+               FROM gold_changes GROUP BY ALL HAVING step != 0),
+     held AS (SELECT *, greatest(sum(step) OVER w, 0) AS copies, lead(version) OVER w AS until_version
+              FROM steps WINDOW w AS (PARTITION BY name, "timestamp", max_range, volume_sum, delta_total_percents ORDER BY version))
+SELECT name, "timestamp", max_range, volume_sum, delta_total_percents, CAST(copies AS BIGINT) AS copies,
+       version AS from_version, until_version
+FROM held WHERE copies > 0
+"""

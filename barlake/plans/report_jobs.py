@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.operators import lateness
 from barlake.operators.repair import repair
 from barlake.plans.bars_jobs import bronze, gold_daily_batch
+from barlake.operators.trend import market_fit
 from barlake.schemas import INSERT_TYPES, NUMERIC_COLUMNS, REMOVE_TYPES
 from barlake.sources.tables import read_table
 
@@ -109,6 +110,11 @@ def market_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def market_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each ticker's daily moves follow the market's mean move."""
+    return market_fit(gold_daily_batch(spark, tables_dir))
+
+
 def version_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and operation, the rows inserted into gold and removed, with the sizes of the log and of gold so far."""
     changes = read_table(spark, tables_dir, "gold_changes")

@@ -36,6 +36,17 @@ FROM (SELECT *, CASE WHEN NOT isnan(delta_total_percents) THEN delta_total_perce
 GROUP BY "timestamp"
 """
 
+MARKET_SENSITIVITY = f"""
+WITH moves AS (SELECT name, "timestamp", delta_total_percents AS y FROM ({GOLD_DAILY})
+               WHERE name IS NOT NULL AND delta_total_percents IS NOT NULL AND NOT isnan(delta_total_percents)),
+     pairs AS (SELECT name, y, avg(y) OVER (PARTITION BY "timestamp") AS x FROM moves),
+     sums AS (SELECT name, count(*) AS days, avg(x) AS mx, avg(y) AS my, covar_pop(x, y) AS xy,
+                     CASE WHEN min(x) < max(x) THEN var_pop(x) END AS xx, CASE WHEN min(y) < max(y) THEN var_pop(y) END AS yy
+              FROM pairs GROUP BY name)
+SELECT name, days, xy / xx AS beta, my - xy / xx * mx AS alpha,
+       CASE WHEN xx IS NOT NULL THEN coalesce(xy * xy / (xx * yy), 1) END AS r2 FROM sums
+"""
+
 LOG_GROWTH = """
 WITH per_day AS (SELECT CAST(committed_at AS DATE) AS date, operation, count(DISTINCT version) AS versions,
                         count(*) FILTER (change_type IN ('insert', 'update_postimage')) AS rows_inserted,

@@ -199,3 +199,16 @@ def test_finished_versions_are_not_overwritten(spark, table):
     with pytest.raises(RuntimeError, match="another writer"):
         other.commit(more, "APPEND")
     assert table.current().count() == len(GOLD_V0) + 1
+
+
+def test_lifetimes_read_as_every_version(spark):
+    row, other = ("SWKS", D15, NAN, None, 1.5), ("EDGE", None, 1.0, 10.0, 2.0)
+    log = [(0, "insert", row), (0, "insert", row), (0, "insert", other), (1, "delete", row), (2, "delete", other), (2, "insert", other)]
+    log += [(3, "update_preimage", row), (3, "update_postimage", other), (5, "insert", row), (6, "delete", other), (6, "delete", other)]
+    changes = spark.createDataFrame([(v, kind, *r) for v, kind, r in log], f"version long, change_type string, {GOLD_DDL}")
+    found = versions.lifetimes(changes)
+    runs = {(r.name, r.copies, r.from_version, r.until_version) for r in found.collect()}
+    assert runs == {("SWKS", 2, 0, 1), ("SWKS", 1, 1, 3), ("SWKS", 1, 5, None), ("EDGE", 1, 0, 3), ("EDGE", 2, 3, 6)}
+    for version in range(7):
+        names = [sorted(r.name for r in t.collect()) for t in (versions.alive_at(found, version), versions.snapshot(changes, version))]
+        assert names[0] == names[1]
