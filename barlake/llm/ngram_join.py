@@ -300,7 +300,8 @@ def similar_sets(sets: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     first = ~F.arrays_overlap("a.earlier", "b.earlier")
     met = larger.join(smaller, ["key", "tile"]).where(in_order & apart & first & may_link("a", "b", "sketch"))
     rest = met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    return links.union(exact_links(rest, one, docs, f"{work_dir}/tiles"))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return known.union(exact_links(rest, one, docs, f"{work_dir}/tiles"))
 
 
 def near_duplicate_groups(docs: DataFrame, work_dir: str) -> DataFrame:
