@@ -1,12 +1,12 @@
 """Main text of web pages by composite text density.
 
-A page's elements form a tree. Each element gets a density: its characters
-per tag, lowered where links hold much of the text. Headings, paragraphs and
-other parts of an article are dense siblings, so the element whose children
-have the largest summed density is the article's body; an enclosing
-``article`` or ``main`` element is taken whole. Without one, the smallest
-density on the path from that element up to the body is the threshold that
-any further section must reach. Menus, adverts, comments and the like are cut
+A page's elements form a tree. Each block gets a density: its characters per
+tag, lowered where links hold much of the text. Headings, paragraphs and
+other parts of an article are dense siblings, so the block whose children
+have the largest summed density is the article's body, whatever its tag. An
+``article`` or ``main`` around it adds its short parts. Without one, the
+smallest density on the path from the body up to the page is the threshold
+that any further section must reach. Menus, adverts, comments and the like are cut
 from the tree beforehand, but not what wraps the page's own text, such as a
 form around the whole page: there, only the parts inside are judged.
 """
@@ -62,12 +62,16 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "mark", "cut", "parts", "own", "free", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = (
+        *("tag", "parent", "mark", "cut", "parts", "own", "free", "chars", "tags", "link_chars", "link_tags"),
+        *("line_chars", "line_links", "line_link_tags", "density", "density_sum"),
+    )
 
     def __init__(self, tag: str, parent: Element | None, mark: int):
         self.tag, self.parent, self.mark, self.cut = tag, parent, mark, False
         self.parts: list[Element | str] = []
         self.own = self.free = self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.line_chars = self.line_links = self.line_link_tags = 0
         self.density = self.density_sum = 0.0
 
 
@@ -177,29 +181,51 @@ def _cut(elements: list[Element]) -> None:
 
 
 def _measure(elements: list[Element]) -> None:
-    """Set every element's counts and densities, leaves first."""
+    """Set every element's counts and densities, leaves first.
+
+    Markup within a line is no structure: its text belongs to the block around
+    it, and only links count as tags. The text that a block holds itself
+    counts as one more child.
+    """
     for e in reversed(elements):
         if e.cut:
             continue
         e.chars += e.own
+        e.line_chars += e.own
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.link_tags + 1
-        if e.parent is not None:
-            e.parent.chars += e.chars
-            e.parent.tags += e.tags + 1
-            e.parent.link_chars += e.link_chars
-            e.parent.link_tags += e.link_tags
+            e.line_links, e.line_link_tags = e.line_chars, e.line_link_tags + 1
+        up = e.parent
+        if up is not None:
+            up.chars += e.chars
+            up.tags += e.tags + (e.tag == "a" or e.tag not in INLINE and e.tag not in VOID)
+            up.link_chars += e.link_chars
+            up.link_tags += e.link_tags
+            if e.tag in INLINE:
+                up.line_chars += e.line_chars
+                up.line_links += e.line_links
+                up.line_link_tags += e.line_link_tags
     page = elements[0]
     page_links = page.link_chars / max(1, page.chars)
+
+    def density(chars: int, tags: int, link_chars: int, link_tags: int) -> float:
+        if not chars:
+            return 0.0
+        tags, free = max(1, tags), max(1, chars - link_chars)
+        link_chars, link_tags = max(1, link_chars), max(1, link_tags)
+        base = math.log(chars * link_chars / free + page_links * chars + math.e)
+        return chars / tags * math.log(max(1.0, chars * tags / (link_chars * link_tags)) + 1) / math.log(base + 1)
+
     for e in elements:
-        if e.cut or not e.chars:
+        if e.cut or e.tag in INLINE:
             continue
-        tags, link_chars, link_tags = max(1, e.tags), max(1, e.link_chars), max(1, e.link_tags)
-        free = max(1, e.chars - e.link_chars)
-        base = math.log(e.chars * e.link_chars / free + page_links * e.chars + math.e)
-        e.density = e.chars / tags * math.log(max(1.0, e.chars * tags / (link_chars * link_tags)) + 1) / math.log(base + 1)
-        if e.parent is not None:
-            e.parent.density_sum += e.density
+        e.density = density(e.chars, e.tags, e.link_chars, e.link_tags)
+        e.density_sum += density(e.line_chars, e.line_link_tags, e.line_links, e.line_link_tags)
+        up = e.parent
+        while up is not None and up.tag in INLINE:
+            up = up.parent
+        if up is not None:
+            up.density_sum += e.density
 
 
 def _content(elements: list[Element]) -> list[Element]:
@@ -211,7 +237,7 @@ def _content(elements: list[Element]) -> list[Element]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     whole = next((e for e in path if e.tag in WHOLE), None)
-    if whole is not None:
+    if whole is not None:  # short parts, such as a lead beside a nested body, belong to it too
         return [whole]
     threshold = min(e.density for e in path)
     above = set(map(id, path))

@@ -81,6 +81,20 @@ def test_wrappers_of_the_text_are_not_cut(page):
     assert html_text.main_text(page) == "\n\n".join(prose(i, 40) for i in range(4))
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div", "section"])
+@pytest.mark.parametrize("first", [f"<b>{prose(20, 300)}</b><br>", f"{prose(20, 300)} <a href=/x>{prose(21, 3)}</a> <i>so</i>"])
+def test_densities_find_the_body_under_any_tag(tag, first):
+    """One long paragraph full of inline markup doesn't outweigh the short ones beside it."""
+    short = [prose(i, 5) for i in range(22, 25)]
+    page = f"<nav><a href=/>Home</a></nav><{tag}><p>{first}</p>{''.join(f'<p>{s}</p>' for s in short)}</{tag}><footer>us</footer>"
+    assert html_text.main_text(page).split("\n\n")[1:] == short
+
+
+def test_an_article_keeps_the_lead_beside_its_body():
+    page = f"<article><h1>Head</h1><p>Lead.</p><div>{TEXT}</div><p>End.</p></article>"
+    assert html_text.main_text(page).split("\n\n") == ["Head", "Lead.", *(prose(i, 40) for i in range(4)), "End."]
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>", ""), ("<div>" * 3000 + "deep", "deep")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
