@@ -82,6 +82,19 @@ def test_rows_are_printed_in_pages(spark, capsys):
     assert capsys.readouterr().out == ""
 
 
+def test_many_rows_print_in_few_jobs(spark, capsys):
+    rows = spark.range(0, 3000, 1, 2).select("id", F.when(F.col("id") != 7, F.lit("a\nb")).alias("text"))
+    spark.sparkContext.setJobGroup("printing", "pages of one row")
+    try:
+        print_rows(rows, page=1)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("printing")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    out = capsys.readouterr().out
+    assert out.count("|id |") == 3000 and "|7|NULL|" in out and "|2999|a\\nb|" in out
+    assert len(jobs) < 10
+
+
 def test_lines_are_written_in_date_order(spark, scratch):
     lines = spark.createDataFrame([(line(d, 1),) for d in (3, 1, 2, 3)] + [("junk",)], "text string")
     paths = write_lines_by_date(spark, lines, f"{scratch}/lines", 3)
