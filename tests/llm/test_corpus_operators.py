@@ -140,6 +140,24 @@ def test_removed_lines_equal_brute_force(spark, scratch):
     assert expected[60] == ("r\nr\nend", 3)
 
 
+def test_equal_chunks_are_cut_at_the_same_lines_wherever_they_stand(spark, scratch):
+    passage = [" ".join(prose(i, 6)) for i in range(40)]
+    rows = [(1, "\n".join(["a", *passage])), (2, "\n".join(["b", "", "c", *passage, "d"])), (3, None), (4, "\n \n")]
+    chunks = spark.createDataFrame(rows, DOCS).select(
+        "doc_id", F.xxhash64("text").alias("version"), F.inline(line_chunks.line_chunks(F.col("text")))
+    )
+    texts: dict[int, list[str]] = {}
+    for r in sorted(chunks.collect(), key=lambda r: (r.doc_id, r.place)):
+        texts.setdefault(r.doc_id, []).append(r.text)
+    assert {i: "\n".join(t) for i, t in texts.items()} == {1: rows[0][1], 2: rows[1][1].replace("\n\n", "\n")}
+    shared = [t for t in texts[2] if t in texts[1]]
+    assert len(shared) >= len(texts[1]) - 2 > 3
+    lines = rows[1][1].split("\n")
+    found = {"\n".join(lines[r.place : r.next + 1]) for r in line_chunks.equal_chunks(chunks, scratch).where("doc_id = 2").collect()}
+    assert found == {t for t in shared if "\n" in t}
+    assert line_chunks.equal_chunks(chunks.where("doc_id = 1"), f"{scratch}-one").count() == 0
+
+
 # ---- repeated passages
 def test_pasted_passages_are_cut_at_their_offsets(spark, scratch):
     passage = " ".join(prose(1, 70))
