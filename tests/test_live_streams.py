@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,23 @@ def test_lines_are_written_in_date_order(spark, scratch):
     assert "junk" in days[0]
     assert [d for group in days for d in sorted(group - {"junk"})] == ["2020-01-01", "2020-01-02", "2020-01-03"]
 
+
+
+def test_the_next_rows_are_made_ready_while_others_print(spark, tmp_path, monkeypatch):
+    def rows(batches):
+        for batch in batches:
+            for n in batch.column(0).to_pylist():
+                (tmp_path / f"row-{n}").touch()
+            yield batch
+
+    ready = []
+
+    def slow_print(*lines, **_):
+        until = time.monotonic() + 20
+        while not ready and not (tmp_path / "row-1").exists() and time.monotonic() < until:
+            time.sleep(0.05)
+        ready.append((tmp_path / "row-1").exists())
+
+    monkeypatch.setattr("builtins.print", slow_print)
+    print_rows(spark.range(0, 3, 1, 3).mapInArrow(rows, "id long"), page=1)
+    assert ready == [True] * 3
