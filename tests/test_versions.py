@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barlake.operators import mutate, versions
@@ -212,3 +213,22 @@ def test_lifetimes_read_as_every_version(spark):
     for version in range(7):
         names = [sorted(r.name for r in t.collect()) for t in (versions.alive_at(found, version), versions.snapshot(changes, version))]
         assert names[0] == names[1]
+
+
+def test_versions_are_written_side_by_side_without_a_sort(spark, scratch, monkeypatch):
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(key)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(key)
+    rows = spark.range(0, 400, 1, 2).selectExpr(
+        "id % 40 AS version", "'insert' AS change_type", "string(id) AS name", "timestamp '2013-02-15' AS timestamp",
+        "1D AS max_range", "1D AS volume_sum", "1D AS delta_total_percents",
+    )
+    table = ChangeTable(spark, f"{scratch}/gold")
+    table.commit_many(rows, "MERGE", list(range(40)))
+    assert seen[0] >= 40 and spark.conf.get(key) == before
+    assert [r["rows_inserted"] for r in table.history().collect()] == [10] * 40
