@@ -69,6 +69,14 @@ def bad_value_count(source: DataFrame) -> Column:
     return total
 
 
+def shared_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that ``target`` and ``source`` both hold, once each.
+
+    The few source keys narrow the target first, so no task sorts or groups all of the target's keys.
+    """
+    return target.select(*keys).join(source.select(*keys), keys, "left_semi").distinct()
+
+
 def conflicting_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that occur in two or more source rows and in the target.
 
@@ -84,7 +92,7 @@ def conflicting_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> D
         .agg(F.count(F.lit(1)).alias("source_rows"))
         .where(F.col("source_rows") >= 2)
     )
-    return repeated.join(target.select(*keys).distinct(), keys, "left_semi")
+    return repeated.join(shared_keys(target, repeated, keys), keys, "left_semi")
 
 
 def merge_changes(target: DataFrame, source: DataFrame, keys: list[str] | None = None, check: bool = True) -> DataFrame:
@@ -106,7 +114,7 @@ def merge_changes(target: DataFrame, source: DataFrame, keys: list[str] | None =
         *[F.col("_new_move").alias(MOVE) if c == MOVE else F.col(c) for c in GOLD_COLUMNS],
         F.lit("update_postimage").alias("change_type"),
     )
-    inserts = source.join(target.select(*keys).distinct(), keys, "left_anti").select(
+    inserts = source.join(shared_keys(target, source, keys), keys, "left_anti").select(
         *GOLD_COLUMNS, F.lit("insert").alias("change_type")
     )
     return pre.unionByName(post).unionByName(inserts)
@@ -127,7 +135,7 @@ def merged(target: DataFrame, source: DataFrame, keys: list[str] | None = None)
             for c in GOLD_COLUMNS
         ]
     )
-    inserts = source.join(target.select(*keys).distinct(), keys, "left_anti").select(*GOLD_COLUMNS)
+    inserts = source.join(shared_keys(target, source, keys), keys, "left_anti").select(*GOLD_COLUMNS)
     return updated.unionByName(inserts)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators import mutate
 from barlake.operators.quality import malformed_lines
 from barlake.plans import bars_jobs, gold_jobs
 from barlake.schemas import GOLD_SCHEMA
@@ -50,6 +51,13 @@ def test_versions_prune_later_folders(spark, scratch):
     assert table.as_of(1).count() == 2
 
 
+def test_a_merge_groups_only_the_gold_keys_that_the_source_holds(spark):
+    gold = spark.createDataFrame([("A", dt.datetime(2020, 1, d), 1.0, 1.0, 1.0) for d in (1, 2)], GOLD_SCHEMA)
+    changes = mutate.merge_changes(gold, gold.limit(1), ["name", "timestamp"], check=False)
+    grouped = changes._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[1]
+    assert "Aggregate [name" in grouped and "LeftSemi" in grouped.split("Aggregate [name")[1]
+
+
 @pytest.mark.parametrize(
     "job",
     [
