@@ -165,3 +165,12 @@ def test_alerts_come_before_the_last_file(spark, scratch):
     os.rename(f"{more}/file_no=3".removeprefix("file:"), f"{bronze}/file_no=3".removeprefix("file:"))
     alerts = stream_jobs.falling_day_alerts(spark, bronze, scratch, threshold=-1.0)
     assert {r["timestamp"].day for r in alerts.collect()} == {1, 2, 3}
+
+
+def test_small_files_need_one_state_partition(spark, scratch):
+    bronze = write_bronze_files(spark, scratch, WATERMARK_FEED)
+    stream_jobs.gold_daily_stream(spark, bronze, scratch)
+    stream_jobs.falling_day_alerts(spark, bronze, scratch)
+    for stage in ("gold", "alerts"):
+        offsets = spark.read.text(f"{scratch}/_checkpoints/{stage}/offsets/0").collect()
+        assert any('"spark.sql.shuffle.partitions":"1"' in r[0] for r in offsets)
