@@ -174,3 +174,13 @@ def test_small_files_need_one_state_partition(spark, scratch):
     for stage in ("gold", "alerts"):
         offsets = spark.read.text(f"{scratch}/_checkpoints/{stage}/offsets/0").collect()
         assert any('"spark.sql.shuffle.partitions":"1"' in r[0] for r in offsets)
+
+
+def test_replay_takes_each_day_in_one_batch(spark, scratch):
+    # Made-up bars: the second day is so busy that the ranges of an export would split it.
+    days = {"2020-01-01": 5, "2020-01-02": 400, "2020-01-03": 5}
+    rows = [(0, dt.date.fromisoformat(d), 1.0, 2.0, 1.0, 1.0, 1.0, f"T{i % 50}") for d, n in days.items() for i in range(n)]
+    replayed = stream_jobs.backfill_replay(spark, spark.createDataFrame(rows, BRONZE_SCHEMA), scratch)
+    totals = {r[0].date().isoformat(): r[1] for r in replayed.groupBy("timestamp").agg(F.sum("volume_sum")).collect()}
+    assert totals == {"2020-01-01": 5.0, "2020-01-02": 400.0}
+    assert len(storage.list_files(spark, f"{scratch}/chunks", ".csv")) == len(days)
